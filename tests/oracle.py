@@ -43,12 +43,31 @@ def _norm(v, digits: int):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in r)
+
+
 def _rows(rows, digits):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    out = [tuple(_norm(v, 17) for v in r) for r in rows]
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b, rel: float) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+            if not math.isclose(x, float(y), rel_tol=rel, abs_tol=1e-12):
+                return False
+        elif isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+            if not math.isclose(float(x), y, rel_tol=rel, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
-def assert_same(spark_df, con, sql: str, digits: int = 9):
+def assert_same(spark_df, con, sql: str, digits: int = 9, rel: float = 1e-9):
     got_cols = spark_df.columns
     exp = con.execute(sql)
     exp_cols = [d[0] for d in exp.description]
@@ -58,4 +77,4 @@ def assert_same(spark_df, con, sql: str, digits: int = 9):
     want = _rows(exp_rows, digits)
     assert len(got) == len(want), f"row count {len(got)} vs {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first difference: {a} vs {b}"
+        assert _close(a, b, rel), f"first difference: {a} vs {b}"
