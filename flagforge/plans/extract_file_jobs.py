@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagforge.plans.extract_sql import MERGED_CTE, PARSE_DATE_SQL, FIELD_COUNTS_CTE, PARSED_CTE
-from flagforge.session import checkpoint_root
+from flagforge.session import checkpoint_root, stage_table
 from flagforge.sources import delimited as D
 from flagforge.sources import extract_lines as X
 from flagforge.sources import tables as T
@@ -22,8 +22,10 @@ def output_folder(spark: SparkSession, job: str, output_dir: str | None = None)
     return os.path.join(checkpoint_root(spark), "outputs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def parsed(spark: SparkSession, tables_dir: str, keep_source: bool = False) -> DataFrame:
-    return X.parsed_extract(T.extract_lines(spark, tables_dir), keep_source)
+def parsed(spark: SparkSession, tables_dir: str, keep_source: bool = False, staged: bool = False) -> DataFrame:
+    """The parsed extract; ``staged`` writes it once for jobs that make several passes."""
+    df = X.parsed_extract(T.extract_lines(spark, tables_dir), keep_source)
+    return stage_table(df, "parsed_extract") if staged else df
 
 
 def merge_extract_chunks(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ CATEGORICAL = ["layer_name", "ctt_asset_type_segment", "entity_name"]
 
 
 def labelled(spark: SparkSession, tables_dir: str, keep_source: bool = False) -> DataFrame:
-    return parsed(spark, tables_dir, keep_source).filter(F.col(TARGET).isNotNull())
+    return parsed(spark, tables_dir, keep_source, staged=True).filter(F.col(TARGET).isNotNull())
 
 
 def training(df: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def prune_correlated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final feature list of the extract with each column's role."""
-    roles = Fe.feature_roles(parsed(spark, tables_dir), TARGET)
+    roles = Fe.feature_roles(parsed(spark, tables_dir, staged=True), TARGET)
     return spark.createDataFrame(roles, "column string, role string")
 
 
@@ -179,7 +179,7 @@ def preprocess_layout(df: DataFrame, train: DataFrame, roles: list[tuple[str, st
 
 def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layout of the design matrix of the extract's selected features."""
-    p = parsed(spark, tables_dir)
+    p = parsed(spark, tables_dir, staged=True)
     roles = Fe.feature_roles(p, TARGET)
     return preprocess_layout(p, training(p.filter(F.col(TARGET).isNotNull())), roles)
 

@@ -15,6 +15,7 @@ from flagforge.operators import metrics as M
 from flagforge.operators.drift import ks_statistic
 from flagforge.plans.extract_file_jobs import output_folder
 from flagforge.sources import delimited as D
+from flagforge.session import stage_table
 from flagforge.sources import tables as T
 
 GROUP = ["run_id", "model", "iteration"]
@@ -30,7 +31,7 @@ def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curve_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.score_table(test_rows(spark, tables_dir), GROUP)
+    return M.score_table(stage_table(test_rows(spark, tables_dir), "test_scores"), GROUP)
 
 
 SCORED_CTE = """
@@ -324,7 +325,7 @@ GROUP BY run_id, model, scored_month
 
 def score_drift_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KS drift of each model's test scores between the earliest run and every later run."""
-    t = test_rows(spark, tables_dir)
+    t = stage_table(test_rows(spark, tables_dir), "test_scores")
     base_run = t.groupBy("run_id").agg(F.min("scored_at").alias("_first")).agg(
         F.min_by("run_id", "_first").alias("_base"))
     d = t.crossJoin(F.broadcast(base_run))

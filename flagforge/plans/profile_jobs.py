@@ -209,7 +209,7 @@ MISSINGNESS_MAP_SQL = " UNION ALL ".join(
 
 def profile_extract_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The profiling stage of a training run as one row."""
-    df = parsed(spark, tables_dir)
+    df = parsed(spark, tables_dir, staged=True)
     shape = P.table_shape(df)
     dups = P.duplicate_rows(df).select("duplicates")
     contra = P.label_contradictions(df).agg(F.count(F.lit(1)).alias("contradictions"))

@@ -17,7 +17,7 @@ LABEL = "anomaly_flag"
 
 def keyed_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed extract with ``row_key`` = source file and line, unique and stable per row."""
-    p = parsed(spark, tables_dir, keep_source=True)
+    p = parsed(spark, tables_dir, keep_source=True, staged=True)
     return p.withColumn("row_key", row_key(F.col("file_name"), F.col("line_number"))).drop("file_name", "line_number")
 
 

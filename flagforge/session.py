@@ -21,6 +21,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -47,8 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder, so a lost executor does not
-    force a recomputation of the whole upstream plan."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once as Parquet under the shared checkpoint folder and read
+    it back.
+
+    Jobs that make several passes over an expensive input read the staged copy instead of
+    recomputing it, and a lost executor re-reads the staged files instead of recomputing the
+    upstream plan (the lineage is cut). Unlike ``DataFrame.checkpoint``, the input is computed
+    only once."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

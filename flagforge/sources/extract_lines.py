@@ -54,13 +54,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "file_name", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
 
 
-def field_counts(lines: DataFrame) -> DataFrame:
-    """Data lines with their file's header fields, ``expected`` and ``found`` field counts."""
+def field_counts(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Data lines with ``_values`` (fields unquoted, NULL tokens as NULL), ``expected`` and
+    ``found`` field counts, and per column the 1-based position of that column in the file's
+    header (``_pos_<i>``, 0 when absent). Header positions are computed once per file."""
+    cols = columns or EXTRACT_TEXT_COLUMNS
+    header = F.transform(split_fields(F.col("line")), unquote)
     headers = (lines.filter(F.col("line_number") == 1)
-               .select("file_name", F.transform(split_fields(F.col("line")), unquote).alias("_header")))
+               .select("file_name", header.alias("_header"))
+               .select("file_name", F.size("_header").alias("expected"),
+                       *[F.array_position("_header", c).cast("int").alias(f"_pos_{i}") for i, c in enumerate(cols)]))
     data = lines.filter(F.col("line_number") > 1).withColumn("_fields", split_fields(F.col("line")))
     return (data.join(headers, "file_name", "inner")
-            .withColumn("expected", F.size("_header")).withColumn("found", F.size("_fields")))
+            .withColumn("found", F.size("_fields"))
+            .withColumn("_values", F.transform("_fields", lambda f: _null_token(unquote(f)))))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -76,12 +83,11 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 def merged_text(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Kept data lines with every column as text, matched to the header by name."""
     cols = columns or EXTRACT_TEXT_COLUMNS
-    d = field_counts(lines).filter(F.col("found") <= F.col("expected"))
+    d = field_counts(lines, cols).filter(F.col("found") <= F.col("expected"))
     out = []
-    for c in cols:
-        idx = F.array_position(F.col("_header"), c).cast("int")
-        raw = F.when((idx > 0) & (idx <= F.col("found")), F.element_at(F.col("_fields"), idx))
-        out.append(_null_token(unquote(raw)).alias(c))
+    for i, c in enumerate(cols):
+        pos = F.col(f"_pos_{i}")
+        out.append(F.when((pos > 0) & (pos <= F.col("found")), F.element_at(F.col("_values"), pos)).alias(c))
     return d.select("file_name", "line_number", *out)
 
 
