@@ -31,12 +31,20 @@ def parse_warning_log(log: DataFrame, table_key: str) -> DataFrame:
 def warnings_by_table_key(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Contract warnings tagged with the registry table key their source name ends with.
 
-    The registry is a small dimension (checked before broadcasting), so the suffix match runs
-    as a broadcast nested-loop join without shuffling the log.
+    "Ends with ``<key>_pd_contract``" is turned into equi-joins: for each distinct key length
+    L in the registry (a handful), the last L characters before the suffix are a candidate key
+    and are joined to the registry by equality. The join cost does not grow with the registry
+    size, and the registry (size-checked) is broadcast when small.
     """
+    suffix = len("_pd_contract")
+    lengths = sorted(r[0] for r in registry.select(F.length("table_key")).distinct().collect() if r[0])
     keys = broadcast_if_small(registry.select("table_key", "delivering_entity"))
     cw = contract_warnings(log)
-    return cw.join(keys, is_contract_warning(cw["FwkEntityId"], keys["table_key"]), "inner")
+    prefix = F.expr(f"substring(FwkEntityId, 1, length(FwkEntityId) - {suffix})")
+    cands = F.array(*[F.when(F.length(prefix) >= n, F.substring(prefix, -n, n)) for n in lengths]) if lengths \
+        else F.array().cast("array<string>")
+    tagged = cw.withColumn("_cand", F.explode(F.array_distinct(cands))).filter(F.col("_cand").isNotNull())
+    return tagged.join(keys, tagged["_cand"] == keys["table_key"], "inner").drop("_cand")
 
 
 def label_from_warnings(log: DataFrame) -> DataFrame:
