@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a dimension we are willing to ship to every executor.
+# Upper bounds on a dimension we are willing to ship to every executor.
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -26,8 +27,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a dimension only after checking its row count; otherwise leave the
-    join strategy to the optimizer (shuffle join, or an adaptive broadcast at runtime)."""
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a plan (from file sizes and projections), if any."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast hint for a dimension only after checking its size; otherwise leave the join
+    strategy to the optimizer (shuffle join, or an adaptive broadcast at runtime).
+
+    The check uses the optimizer's size estimate when there is one (no job is run), else a
+    bounded row count."""
+    size = estimated_bytes(df)
+    if size is not None:
+        return F.broadcast(df) if size <= max_bytes else df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -1,4 +1,4 @@
-"""DuckDB SQL for parsing the raw extract lines, shared by the reference queries."""
+"""DuckDB SQL for parsing the raw extract lines, shared by the expected-result queries."""
 
 from flagforge.sources.extract_lines import EXTRACT_TEXT_COLUMNS
 

@@ -158,7 +158,7 @@ FROM ct GROUP BY 1, 2, 3
 
 
 def evaluation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = scored_rows(spark, tables_dir)
+    s = stage_table(scored_rows(spark, tables_dir), "scores")
     train = M.accuracy(s.filter(F.col("split") == "train"), GROUP).select(*GROUP, F.col("accuracy").alias("train_accuracy"))
     test = M.rates(M.confusion_matrix(s.filter(F.col("split") == "test"), GROUP))
     table = M.score_table(s.filter(F.col("split") == "test"), GROUP)
@@ -241,7 +241,7 @@ BEST_COST_THRESHOLD_SQL = f"WITH {SCORED_CTE} SELECT * FROM bc"
 
 
 def apply_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = test_rows(spark, tables_dir)
+    t = stage_table(test_rows(spark, tables_dir), "test_scores")
     best = M.best_f1_threshold(M.pr_curve(M.score_table(t, GROUP), GROUP), GROUP)
     return M.apply_threshold(t, best, GROUP)
 
@@ -258,7 +258,7 @@ FROM t JOIN bf USING (run_id, model, iteration) GROUP BY 1, 2, 3, 4
 
 def threshold_tuning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics at the default cut, the best-F1 threshold and the lowest-cost threshold."""
-    t = test_rows(spark, tables_dir)
+    t = stage_table(test_rows(spark, tables_dir), "test_scores")
     table = M.score_table(t, GROUP)
     best_f1 = M.best_f1_threshold(M.pr_curve(table, GROUP), GROUP).select(*GROUP, "threshold",
                                                                          F.lit("best_f1").alias("rule"))
@@ -295,7 +295,7 @@ FROM c
 def score_monitoring_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scoring run and model, pooled over iterations: rows, positive rate, mean score,
     ROC AUC and Brier score."""
-    t = test_rows(spark, tables_dir)
+    t = stage_table(test_rows(spark, tables_dir), "test_scores")
     by = ["run_id", "model"]
     base = t.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.avg(F.col("label").cast("double")).alias("positive_rate"),
                               F.avg("score").alias("mean_score"),

@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments used by the reference queries beside the jobs."""
+"""Shared DuckDB SQL fragments of the expected-result queries that sit beside the jobs."""
 
 # Top-level contract number of a JSON payload: NULL for invalid JSON, absent keys and JSON null.
 PAYLOAD_KEY_SQL = ("CASE WHEN json_valid(Output) "

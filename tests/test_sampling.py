@@ -89,3 +89,10 @@ def test_take_quota_with_copies(spark):
     got = take_quota(df, limits, "lim")
     counts = {r[0]: r[1] for r in got.groupBy("ctt_delivering_entity").count().collect()}
     assert counts == {"1": 10, "2": 4}
+
+
+def test_expand_copies_spreads_large_counts(spark):
+    from flagforge.functions.ordered import expand_copies
+    df = spark.createDataFrame([("a", 10), ("b", 2), ("c", 1)], "v string, n long")
+    got = {r[0]: r[1] for r in expand_copies(df, "n", chunk=3).groupBy("v").count().collect()}
+    assert got == {"a": 10, "b": 2, "c": 1}
