@@ -30,7 +30,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a plan (from file sizes and projections), if any."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 

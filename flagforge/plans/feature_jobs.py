@@ -6,8 +6,6 @@ every fitted statistic uses training rows only, and is applied to all rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from flagforge.plans.extract_sql import PARSED_CTE
 from flagforge.sources import tables as T
 
 TARGET = "anomaly_flag"
-TRAIN_BEFORE = dt.datetime(2025, 1, 1)
+TRAIN_BEFORE = "2025-01-01 00:00:00"
 NUMERIC = ["ctt_financed_amount", "ctt_term_months"]
 CATEGORICAL = ["layer_name", "ctt_asset_type_segment", "entity_name"]
 
@@ -27,7 +25,7 @@ def labelled(spark: SparkSession, tables_dir: str, keep_source: bool = False) ->
 
 
 def training(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("reporting_date") < F.lit(TRAIN_BEFORE))
+    return df.filter(F.col("reporting_date") < F.lit(TRAIN_BEFORE).cast("timestamp_ntz"))
 
 
 def target_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
