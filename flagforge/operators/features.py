@@ -95,10 +95,10 @@ def feature_roles(df: DataFrame, target: str, leakage: list[str] | None = None,
     return roles
 
 
-def medians(train: DataFrame, cols: list[str]) -> DataFrame:
+def medians(train: DataFrame, cols: list[str], stage=None) -> DataFrame:
     """Exact training median per column (mean of the middle pair for even counts); NULL for a
     column that is all NULL in training."""
-    q = exact_quantiles(train, cols, [0.5]).select("column", F.col("q").alias("median"))
+    q = exact_quantiles(train, cols, [0.5], stage).select("column", F.col("q").alias("median"))
     names = train.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _ord int")
     return F.broadcast(names).join(q, "column", "left").orderBy("_ord").drop("_ord")
 
@@ -130,20 +130,12 @@ def scale_stats(train: DataFrame, cols: list[str]) -> DataFrame:
     return agg.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.column", "_p.mean", "_p.scale")
 
 
-def string_order_key(s: Column) -> Column:
-    """Non-decreasing numeric key of a string in byte (code point) order: its first 7 UTF-8
-    bytes as an integer. Used only to cut ordered buckets; ties are ordered by the string."""
-    hexed = F.rpad(F.substring(F.hex(F.encode(s, "UTF-8")), 1, 14), 14, "0")
-    return F.conv(hexed, 16, 10).cast("long")
-
-
 def category_positions(train: DataFrame, cols: list[str]) -> DataFrame:
     """(column, category, index): distinct non-NULL training values of each column sorted by
-    code point, 0-based. Ranks come from running counts over ordered buckets."""
+    code point, 0-based. Ranks come from running counts over range-partitioned buckets."""
     pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols]
     long = train.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.column", "_p.value").filter(
         F.col("value").isNotNull())
     cats = long.groupBy("column", "value").agg(F.lit(1).cast("long").alias("_one"))
-    cats = cats.withColumn("_key", string_order_key(F.col("value")))
-    r = running_totals(cats, ["column"], ["_key", "value"], ["_one"], bucket_key="_key")
+    r = running_totals(cats, ["column"], ["value"], ["_one"])
     return r.select("column", F.col("value").alias("category"), (F.col("cum__one") - 1).cast("int").alias("index"))

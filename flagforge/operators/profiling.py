@@ -96,12 +96,12 @@ def label_contradictions(df: DataFrame, vin: str = "ctt_vin", text: str = "anoma
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Count, share and rank (count descending, value ascending) of each non-NULL value.
 
-    Ranks come from running counts over ordered buckets, not one global window."""
+    Ranks come from running counts over range-partitioned buckets, not one global window."""
     c = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("count"))
     total = c.agg(F.sum("count").alias("_total"))
     c = c.crossJoin(F.broadcast(total)).withColumn("share", F.col("count") / F.col("_total"))
     c = c.withColumn("_neg", -F.col("count")).withColumn("_one", F.lit(1).cast("long")).withColumn("_g", F.lit(0))
-    r = running_totals(c, ["_g"], ["_neg", "value"], ["_one"], bucket_key="_neg")
+    r = running_totals(c, ["_g"], ["_neg", "value"], ["_one"])
     return r.select("value", "count", "share", F.col("cum__one").cast("int").alias("rank"))
 
 
@@ -140,15 +140,19 @@ def _numeric_long(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.column", "_p.x").filter(F.col("x").isNotNull())
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], stage=None) -> DataFrame:
     """Linear-interpolation quantiles of each column, computed exactly: x_i + (h - i)(x_(i+1) - x_i)
     with h = q(n - 1) and i = floor(h).
 
     Values are counted per distinct value, ranked by running counts over ordered buckets, and
-    only the order statistics the quantiles need are picked out, so no task sorts a column."""
+    only the order statistics the quantiles need are picked out, so no task sorts a column.
+    ``stage`` (e.g. a write-and-read-back) is applied to the per-value counts, which several
+    branches read."""
     long = _numeric_long(df, cols)
     counts = long.groupBy("column", "x").agg(F.count(F.lit(1)).alias("c"))
-    ranked = running_totals(counts, ["column"], ["x"], ["c"], bucket_key="x")
+    if stage is not None:
+        counts = stage(counts)
+    ranked = running_totals(counts, ["column"], ["x"], ["c"])
     n = counts.groupBy("column").agg(F.sum("c").alias("n"))
     specs = F.array(*[F.struct(F.lit(j).alias("j"), F.lit(q).alias("q")) for j, q in enumerate(probs)])
     want = n.select("column", "n", F.explode(specs).alias("s")).select(
@@ -168,7 +172,8 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataF
     return res.select("column", "j", (F.col("xi") + F.col("frac") * (F.col("xj") - F.col("xi"))).alias("q"))
 
 
-def describe_numeric(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 10000,
+                     stage=None) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per numeric column, NULLs ignored."""
     long = _numeric_long(df, cols)
     basic = long.groupBy("column").agg(
@@ -176,7 +181,7 @@ def describe_numeric(df: DataFrame, cols: list[str], exact: bool = True, accurac
         F.min("x").alias("min"), F.max("x").alias("max"),
         *([] if exact else [F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy).alias("_pq")]))
     if exact:
-        q = exact_quantiles(df, cols, [0.25, 0.5, 0.75]).groupBy("column").pivot("j", [0, 1, 2]).agg(F.first("q"))
+        q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], stage).groupBy("column").pivot("j", [0, 1, 2]).agg(F.first("q"))
         d = basic.join(q, "column", "left").select(
             "column", "count", "mean", "std", "min", F.col("0").alias("p25"), F.col("1").alias("p50"),
             F.col("2").alias("p75"), "max")

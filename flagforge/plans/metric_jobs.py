@@ -259,7 +259,7 @@ FROM t JOIN bf USING (run_id, model, iteration) GROUP BY 1, 2, 3, 4
 def threshold_tuning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics at the default cut, the best-F1 threshold and the lowest-cost threshold."""
     t = stage_table(test_rows(spark, tables_dir), "test_scores")
-    table = M.score_table(t, GROUP)
+    table = stage_table(M.score_table(t, GROUP), "score_curve")
     best_f1 = M.best_f1_threshold(M.pr_curve(table, GROUP), GROUP).select(*GROUP, "threshold",
                                                                          F.lit("best_f1").alias("rule"))
     best_cost = M.best_cost_threshold(M.cost_curve(table, GROUP), GROUP).select(*GROUP, "threshold",

@@ -11,6 +11,7 @@ from flagforge.operators import classes as C
 from flagforge.operators import profiling as P
 from flagforge.plans.extract_file_jobs import parsed
 from flagforge.plans.extract_sql import PARSED_CTE
+from flagforge.session import stage_table
 from flagforge.sources import tables as T
 
 NUMERIC_HISTORY_COLUMNS = ["ctt_financed_amount", "ctt_term_months"]
@@ -179,7 +180,8 @@ SELECT run_id, iteration, label, rows, sum(rows) OVER (PARTITION BY run_id, iter
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.describe_numeric(T.contract_history(spark, tables_dir), NUMERIC_HISTORY_COLUMNS)
+    return P.describe_numeric(T.contract_history(spark, tables_dir), NUMERIC_HISTORY_COLUMNS,
+                              stage=lambda d: stage_table(d, "value_counts"))
 
 
 DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
