@@ -67,7 +67,10 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str],
         df = quantile_buckets(df, group_cols, bucket_key, buckets)
         bucket_col = "_bkt"
     elif bucket_col is None:
-        df = df.repartitionByRange(buckets, *group_cols, *order_cols).withColumn("_bkt", F.spark_partition_id())
+        # At least one bucket per shuffle partition, so slices shrink as the cluster is sized up;
+        # adaptive execution merges neighbouring (still ordered) partitions of small inputs.
+        parts = max(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+        df = df.repartitionByRange(parts, *group_cols, *order_cols).withColumn("_bkt", F.spark_partition_id())
         bucket_col = "_bkt"
     totals = df.groupBy(*group_cols, bucket_col).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     before = Window.partitionBy(*group_cols).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
