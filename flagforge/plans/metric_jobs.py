@@ -300,7 +300,8 @@ def score_monitoring_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = t.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.avg(F.col("label").cast("double")).alias("positive_rate"),
                               F.avg("score").alias("mean_score"),
                               F.avg((F.col("score") - F.col("label")) ** 2).alias("brier"))
-    month = t.groupBy("run_id").agg(F.date_trunc("month", F.min("scored_at")).cast("timestamp_ntz").alias("scored_month"))
+    runs = T.model_scores(spark, tables_dir).groupBy("run_id")
+    month = runs.agg(F.date_trunc("month", F.min("scored_at")).cast("timestamp_ntz").alias("scored_month"))
     auc = M.roc_auc(M.score_table(t, by), by)
     d = base.join(month, "run_id").join(auc, by, "left")
     return d.select("run_id", "model", "scored_month", "rows", "positive_rate", "mean_score", "roc_auc", "brier")
@@ -315,7 +316,7 @@ ct2 AS (SELECT *, sum(pos) OVER w AS tp, sum(pos) OVER g AS P, sum(neg) OVER g A
 auc AS (SELECT run_id, model,
           CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(neg * ((tp - pos) + pos / 2.0)) / (max(P) * max(N)) END AS roc_auc
         FROM ct2 GROUP BY 1, 2),
-mon AS (SELECT run_id, date_trunc('month', min(scored_at)) AS scored_month FROM t GROUP BY 1)
+mon AS (SELECT run_id, date_trunc('month', min(scored_at)) AS scored_month FROM sc GROUP BY 1)
 SELECT run_id, model, scored_month, count(*) AS rows, avg(label) AS positive_rate, avg(score) AS mean_score,
        any_value(auc.roc_auc) AS roc_auc, avg((score - label) * (score - label)) AS brier
 FROM t JOIN mon USING (run_id) LEFT JOIN auc USING (run_id, model)
@@ -324,9 +325,10 @@ GROUP BY run_id, model, scored_month
 
 
 def score_drift_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """KS drift of each model's test scores between the earliest run and every later run."""
+    """KS drift of each model's test scores between the earliest run (by its first scoring
+    time) and every later run."""
     t = stage_table(test_rows(spark, tables_dir), "test_scores")
-    base_run = t.groupBy("run_id").agg(F.min("scored_at").alias("_first")).agg(
+    base_run = T.model_scores(spark, tables_dir).groupBy("run_id").agg(F.min("scored_at").alias("_first")).agg(
         F.min_by("run_id", "_first").alias("_base"))
     d = t.crossJoin(F.broadcast(base_run))
     base = d.filter(F.col("run_id") == F.col("_base")).select("model", F.col("score").alias("x"), F.lit(0).alias("_side"))
