@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from flagforge.operators import features as Fe
 from flagforge.plans import feature_jobs as FJ
