@@ -27,9 +27,9 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
 def streaming_warning_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Warning counts per table key and text, maintained from the DQ log read as a stream."""
     out = output_folder(spark, "warning_counts_stream", output_dir)
-    q, sink = warning_counts.start(table_stream(spark, tables_dir, "dq_log"), T.entity_registry(spark, tables_dir),
-                                   os.path.join(out, "state"), os.path.join(out, "checkpoint"))
-    q.awaitTermination()
+    qs, sink = warning_counts.start(table_stream(spark, tables_dir, "dq_log"), T.entity_registry(spark, tables_dir),
+                                    os.path.join(out, "state"), os.path.join(out, "checkpoint"))
+    warning_counts.await_all(qs)
     return sink.table(spark)
 
 

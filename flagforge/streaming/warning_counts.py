@@ -2,9 +2,15 @@
 stream.
 
 Rows may arrive in any order and late; none is dropped (there is no watermark, as the
-logging time is not a cut-off). Each micro-batch adds its warning rows and the contracts not
-seen before to the per-key totals and upserts them into the output table. Distinct counting
-keeps the set of (table key, warning, contract) already seen, partitioned by batch.
+logging time is not a cut-off). Two streaming queries share the tagged log stream:
+
+* every row adds to its key's warning count;
+* a streaming de-duplication on (table key, warning, contract) - held in Spark's state store,
+  so each batch only looks up its own keys - passes on the first sighting of each contract,
+  which adds to the key's distinct-contract count.
+
+Each query upserts its per-key counts into its own keyed table, one folder per micro-batch
+(replay-safe); the output table joins the newest version of both.
 """
 
 from __future__ import annotations
@@ -20,44 +26,52 @@ from flagforge.operators.warnings import warnings_by_table_key
 from flagforge.streaming.batch_tables import BatchTable
 
 KEYS = ["table_key", "description"]
-SEEN_SCHEMA = "table_key string, description string, contract_number string"
-TOTALS_SCHEMA = "table_key string, description string, warnings bigint, contracts bigint"
+
+
+def _upsert(table: BatchTable, delta: DataFrame, value: str, batch_id: int) -> None:
+    spark = delta.sparkSession
+    merged = (table.latest(spark, before=batch_id).unionByName(delta)
+              .groupBy(*KEYS).agg(F.sum(value).cast("long").alias(value)))
+    table.write(merged, batch_id)
 
 
 class WarningCountsSink:
-    def __init__(self, registry: DataFrame, state_dir: str):
-        self.registry = registry
-        self.seen = BatchTable(os.path.join(state_dir, "seen"), SEEN_SCHEMA)
-        self.totals = BatchTable(os.path.join(state_dir, "totals"), TOTALS_SCHEMA)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tagged = warnings_by_table_key(batch, self.registry).select(
-            "table_key", F.col("Description").alias("description"), "contract_number")
-        rows = tagged.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("warnings"))
-        fresh = tagged.filter(F.col("contract_number").isNotNull()).select(*KEYS, "contract_number").distinct()
-        fresh = null_safe_join(fresh, self.seen.before(spark, batch_id), KEYS + ["contract_number"], "left_anti")
-        fresh = fresh.persist()
-        self.seen.write(fresh, batch_id)
-        new_contracts = fresh.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("contracts"))
-        delta = null_safe_join(rows, new_contracts, KEYS, "full")
-        previous = self.totals.latest(spark, before=batch_id)
-        merged = (previous.unionByName(delta.select(*KEYS, F.coalesce("warnings", F.lit(0)).alias("warnings"),
-                                                    F.coalesce("contracts", F.lit(0)).alias("contracts")))
-                  .groupBy(*KEYS).agg(F.sum("warnings").cast("long").alias("warnings"),
-                                      F.sum("contracts").cast("long").alias("contracts")))
-        self.totals.write(merged, batch_id)
-        fresh.unpersist()
+    def __init__(self, state_dir: str):
+        self.rows = BatchTable(os.path.join(state_dir, "warnings"),
+                               "table_key string, description string, warnings bigint")
+        self.contracts = BatchTable(os.path.join(state_dir, "contracts"),
+                                    "table_key string, description string, contracts bigint")
+
+    def add_rows(self, batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("warnings"))
+        _upsert(self.rows, delta, "warnings", batch_id)
+
+    def add_first_sightings(self, batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("contracts"))
+        _upsert(self.contracts, delta, "contracts", batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        t = self.totals.latest(spark)
-        return t.withColumn("is_vin_warning", is_vin_warning(F.col("description")))
+        t = null_safe_join(self.rows.latest(spark), self.contracts.latest(spark), KEYS, "left")
+        return t.select(*KEYS, "warnings", F.coalesce("contracts", F.lit(0)).cast("long").alias("contracts"),
+                        is_vin_warning(F.col("description")).alias("is_vin_warning"))
 
 
 def start(log_stream: DataFrame, registry: DataFrame, state_dir: str, checkpoint_dir: str,
           available_now: bool = True):
-    """Start the stream; returns the query and the sink holding the output table."""
-    sink = WarningCountsSink(registry, state_dir)
-    w = log_stream.writeStream.foreachBatch(sink.process).option("checkpointLocation", checkpoint_dir)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start(), sink
+    """Start both streaming queries; returns them and the sink holding the output table."""
+    sink = WarningCountsSink(state_dir)
+    tagged = warnings_by_table_key(log_stream, registry).select(
+        "table_key", F.col("Description").alias("description"), "contract_number")
+    firsts = tagged.filter(F.col("contract_number").isNotNull()).dropDuplicates(KEYS + ["contract_number"])
+    queries = []
+    for name, stream, fn in (("warnings", tagged, sink.add_rows), ("contracts", firsts, sink.add_first_sightings)):
+        w = (stream.writeStream.foreachBatch(fn).outputMode("append")
+             .option("checkpointLocation", os.path.join(checkpoint_dir, name)))
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+        queries.append(w.start())
+    return queries, sink
+
+
+def await_all(queries) -> None:
+    for q in queries:
+        q.awaitTermination()

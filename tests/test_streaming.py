@@ -38,8 +38,8 @@ def test_warning_counts_survive_restart(spark, tmp_path, folder):
         chunks[i].write.mode("overwrite").parquet(os.path.join(src, f"part{step}"))
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(os.path.join(src, "*"))
         # each start is a restart that resumes from the checkpoint
-        q, sink = warning_counts.start(stream, reg, state, ckpt)
-        q.awaitTermination()
+        qs, sink = warning_counts.start(stream, reg, state, ckpt)
+        warning_counts.await_all(qs)
     got = sink.table(spark)
     want = WJ.warning_summary_by_entity(spark, d)
     cols = ["table_key", "description", "warnings", "contracts", "is_vin_warning"]
