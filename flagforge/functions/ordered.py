@@ -2,9 +2,10 @@
 
 A window ``partitionBy(group).orderBy(key)`` puts a whole group in one task; with a label that
 is 0 for 99% of rows, or one entity holding a third of all rows, that task holds most of the
-data. Instead, each group is cut into ordered buckets (approximate quantiles of the key, or the
-top bits of a uniform hash), bucket totals are prefix-summed on the small bucket table, and the
-ordered window runs only inside each (group, bucket) slice.
+data. Instead, each group is cut into ordered buckets - range partitions of (group, key), whose
+bounds Spark samples to balance sizes, or the top bits of a uniform hash - bucket totals are
+prefix-summed on the small bucket table, and the ordered window runs only inside each
+(group, bucket) slice.
 """
 
 from __future__ import annotations
