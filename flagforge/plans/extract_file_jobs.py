@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,13 @@ from flagforge.sources import tables as T
 
 
 def output_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
-    """Where a job writes: the given folder, else a fresh folder under the shared checkpoint root."""
+    """A fresh folder for one run of a job: ``<output_dir>/run-<time>-<id>``, or one under the
+    shared checkpoint root. Runs never delete earlier output; the newest run folder (they sort
+    by time) supersedes the others."""
+    run = f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     if output_dir:
-        return output_dir
-    return os.path.join(checkpoint_root(spark), "outputs", f"{job}-{uuid.uuid4().hex[:12]}")
+        return os.path.join(output_dir, run)
+    return os.path.join(checkpoint_root(spark), "outputs", job, run)
 
 
 def parsed(spark: SparkSession, tables_dir: str, keep_source: bool = False, staged: bool = False) -> DataFrame:

@@ -58,5 +58,5 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     only once."""
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "stages", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

@@ -1,14 +1,17 @@
 """Keyed tables maintained by streaming micro-batches, safe to replay.
 
-Each micro-batch writes its own folder ``<root>/batch_id=<n>``. A batch that is re-run after a
-failure or restart overwrites exactly its own folder, and reads only folders of earlier
-batches, so it produces the same output again: nothing is counted twice. The stream's own
-checkpoint records which batches are committed.
+Each micro-batch writes its rows to a new folder ``<root>/batch_id=<n>/attempt=<id>``. A batch
+that is re-run after a failure or restart writes a new attempt with the same content (it
+reads only earlier batches), and readers take the newest attempt of every batch, so nothing is
+counted twice and nothing is deleted. Files of a write that did not commit are never visible.
+The stream's own checkpoint records which batches are committed.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +24,17 @@ class BatchTable:
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.root, f"batch_id={batch_id}"))
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(os.path.join(self.root, f"batch_id={batch_id}", f"attempt={attempt}"))
 
     def _read(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.root)
+            d = spark.read.schema(f"{self.schema}, batch_id bigint, attempt string").parquet(self.root)
         except AnalysisException:
             return None
+        newest = d.groupBy("batch_id").agg(F.max("attempt").alias("_newest"))
+        return (d.join(F.broadcast(newest), "batch_id")
+                .filter(F.col("attempt") == F.col("_newest")).drop("attempt", "_newest"))
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Rows written by batches before ``batch_id`` (empty when there are none)."""

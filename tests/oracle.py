@@ -78,3 +78,10 @@ def assert_same(spark_df, con, sql: str, digits: int = 9, rel: float = 1e-9):
     assert len(got) == len(want), f"row count {len(got)} vs {len(want)}"
     for a, b in zip(got, want):
         assert _close(a, b, rel), f"first difference: {a} vs {b}"
+
+
+def run_folder(output_dir: str) -> str:
+    """The newest run folder a job wrote under ``output_dir``."""
+    runs = sorted(d for d in os.listdir(output_dir) if d.startswith("run-"))
+    assert runs, f"no run folder under {output_dir}"
+    return os.path.join(output_dir, runs[-1])

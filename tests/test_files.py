@@ -7,6 +7,7 @@ from flagforge.plans import extract_file_jobs as XJ
 from flagforge.sources import delimited as D
 from flagforge.sources import extract_lines as X
 from tests.conftest import data_root
+from tests.oracle import run_folder
 
 
 def _multiset(df):
@@ -20,7 +21,8 @@ def test_write_extract_chunks_round_trip(spark, folder, tmp_path):
     parsed = XJ.parsed(spark, d)
     assert sum(r["rows"] for r in files) == parsed.count()
     assert all(1 <= r["rows"] <= 700 for r in files)
-    back = D.read_delimited(spark, str(tmp_path / "o" / "chunks"), sep=";", schema=parsed.schema)
+    back = D.read_delimited(spark, os.path.join(run_folder(str(tmp_path / "o")), "chunks"), sep=";",
+                            schema=parsed.schema)
     assert _multiset(back) == _multiset(parsed)
 
 
@@ -29,7 +31,8 @@ def test_merge_extract_chunks_writes_what_it_returns(spark, tmp_path):
     got = XJ.merge_extract_chunks(spark, d, str(tmp_path / "m"))
     lines = spark.read.parquet(os.path.join(d, "extract_lines.parquet"))
     assert _multiset(got) == _multiset(X.merged_text(lines))
-    dropped = spark.read.option("header", True).option("sep", ";").csv(str(tmp_path / "m" / "dropped_count")).first()
+    dropped = spark.read.option("header", True).option("sep", ";").csv(
+        os.path.join(run_folder(str(tmp_path / "m")), "dropped_count")).first()
     assert int(dropped[0]) == X.bad_lines(lines).filter(F.col("action") == "dropped").count()
 
 

@@ -68,3 +68,15 @@ def test_registered_streaming_jobs(spark, tmp_path):
     scores = StJ.streaming_contract_scoring(spark, d, str(tmp_path / "b"))
     assert scores.count() == T.contract_current(spark, d).count()
     assert scores.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    d = os.path.join(data_root(), "sf0.001")
+    sink = warning_counts.WarningCountsSink(str(tmp_path / "state"))
+    rows = WJ.warning_summary_by_entity(spark, d).select("table_key", "description")
+    batch = rows.unionByName(rows)
+    sink.add_rows(batch, 0)
+    sink.add_rows(batch, 0)  # the same micro-batch run again after a restart
+    sink.add_rows(rows, 1)
+    got = {(r["table_key"], r["description"]): r["warnings"] for r in sink.rows.latest(spark).collect()}
+    assert got and all(v == 3 for v in got.values())
