@@ -30,31 +30,9 @@ def hash_bucket(h: Column, bits: int = HASH_BUCKET_BITS) -> Column:
     return F.shiftright(h, HASH_BITS - bits).cast("int")
 
 
-def count_below(x: Column, cuts: Column, n: int) -> Column:
-    """Number of the ``n`` sorted values of array ``cuts`` that are strictly below ``x``, as a
-    binary search written out as nested comparisons (code-generated, log2(n) per row)."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(F.element_at(cuts, mid + 1) < x, search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, n)
-
-
-def quantile_buckets(df: DataFrame, group_cols: list[str], key: str, buckets: int = DEFAULT_BUCKETS,
-                     out: str = "_bkt") -> DataFrame:
-    """Add an order-preserving bucket number from approximate quantiles of a numeric key."""
-    fracs = [i / buckets for i in range(1, buckets)]
-    cuts = df.groupBy(*group_cols).agg(F.percentile_approx(F.col(key), fracs, 10000).alias("_cuts"))
-    joined = null_safe_join(df, cuts, group_cols)
-    return joined.withColumn(out, count_below(F.col(key), F.col("_cuts"), len(fracs)).cast("int")).drop("_cuts")
-
-
 def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str],
-                   bucket_col: str | None = None, bucket_key: str | None = None,
-                   buckets: int = DEFAULT_BUCKETS, prefix: str = "cum_") -> DataFrame:
+                   bucket_col: str | None = None, buckets: int = DEFAULT_BUCKETS,
+                   prefix: str = "cum_") -> DataFrame:
     """Add inclusive running sums ``<prefix><v>`` of ``value_cols`` in ascending ``order_cols``
     order within each group.
 
@@ -62,12 +40,8 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str],
     the rows are range-partitioned on (group, order) into ``buckets`` partitions - Spark samples
     the keys to balance partition sizes and places each row by binary search - and the
     partition number is the bucket: within a group, later partitions hold later keys.
-    ``bucket_key`` selects bucketing on approximate quantiles of one numeric key instead.
     """
-    if bucket_col is None and bucket_key is not None:
-        df = quantile_buckets(df, group_cols, bucket_key, buckets)
-        bucket_col = "_bkt"
-    elif bucket_col is None:
+    if bucket_col is None:
         # At least one bucket per shuffle partition, so slices shrink as the cluster is sized up;
         # adaptive execution merges neighbouring (still ordered) partitions of small inputs.
         parts = max(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
