@@ -1,0 +1,35 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flagforge.session import stage_table
+
+
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node, component`` of every node with an edge to another; the component is its smallest node.
+
+    Large-star and small-star steps alternate: each node's neighbours are hung on the smallest of
+    them, first the larger neighbours, then the smaller ones, until only stars are left. Every
+    round is written out, so lineage stays short; nothing is gathered in one place. Edges with a
+    null end and loops are ignored."""
+    pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))).distinct()
+    pairs, before = stage_table(pairs, "edges"), None
+    while True:
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = (both.join(least, "u").filter(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), "m")
+                 .unionByName(least).select("u", F.col("m").alias("v")).distinct())
+        pairs = stage_table(small, "edges")
+        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if state == before:
+            break
+        before = state
+    roots = pairs.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
