@@ -1,17 +1,20 @@
-"""Token ids of whole texts, with a bounded per-worker cache of encoded words."""
+"""Token ids of whole texts, with a bounded cache of encoded words per worker process."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-MAX_CACHED_WORDS = 400_000
-MAX_CACHED_WORD_CHARS = 64
+WORD_END = "</w>"
+WORDS_AT_ONCE = 1000
+MAX_CACHED_PARTS = 700_000
+MAX_CACHED_BYTES = 100
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
@@ -23,9 +26,9 @@ def vocabulary_path(folder: str | None = None, name: str = VOCABULARY_FILE) -> s
 class WordEncoder:
     """Encode texts with a ``tokenizers`` file whose tokens never span a space or a line feed.
 
-    The vocabulary drops white space and splits words before merging, so the ids of a text are
-    the ids of its space-separated parts one after another. Each distinct part is encoded once
-    and kept as little-endian unsigned 32-bit ids; the cache starts anew when it is full.
+    The vocabulary ignores case and white space and splits words before merging, so the ids of a
+    text are the ids of its space-separated parts one after another. Each distinct part is encoded
+    once and kept as little-endian unsigned 32-bit ids; the cache starts anew when it is full.
     """
 
     def __init__(self, path: str):
@@ -33,25 +36,50 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {"": b""}
-
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(WORD_END)]] = True
+        self.parts: dict[bytes, bytes] = {b"": b""}
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words of letters many at a time; the tokens that end a word tell them apart."""
+        found = {}
+        groups = [words[at:at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups]), strict=True):
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            if len(ends) == len(group):
+                found.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+            else:
+                found.update(zip(group, [i.tobytes() for i in self._encode(group)], strict=True))
+        return found
+
+    def _encode_parts(self, parts: list[bytes]) -> dict[bytes, bytes]:
+        """Encode parts of texts: plain words, words before one full stop or comma, and others."""
+        texts = [p.decode() for p in parts]
+        stems = [t if t.isalpha() else t[:-1] if t[-1] in ".," and t[:-1].isalpha() else None for t in texts]
+        words = self._encode_words(list({s for s in stems if s}))
+        marks = dict(zip(".,", [i.tobytes() for i in self._encode([".", ","])], strict=True)) | {"": b""}
+        others = iter(self._encode([t for t, s in zip(texts, stems, strict=True) if not s]))
+        return {p: words[s] + marks[t[len(s):]] if s else next(others).tobytes()
+                for p, t, s in zip(parts, texts, stems, strict=True)}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; a null text has none."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) > MAX_CACHED_WORDS:
-            self.words = {"": b""}
-        words = self.words
-        missing = list(set().union(*split).difference(words))
-        new = dict(zip(missing, self._encode(missing), strict=True))
-        words.update((w, ids) for w, ids in new.items() if len(w) <= MAX_CACHED_WORD_CHARS)
-        rare = {w: ids for w, ids in new.items() if len(w) > MAX_CACHED_WORD_CHARS}
-        if not rare:
-            return [b"".join(map(words.__getitem__, parts)) for parts in split]
-        return [b"".join([words[p] if p in words else rare[p] for p in parts]) for parts in split]
+        plain = [(t or "").encode() for t in texts]
+        # Lower case now saves cache entries; names of special tokens are the one thing where case counts.
+        split = [(t if b"<|" in t else t.lower()).replace(b"\n", b" ").split(b" ") for t in plain]
+        if len(self.parts) > MAX_CACHED_PARTS:
+            self.parts = {b"": b""}
+        new = self._encode_parts(list(set().union(*split).difference(self.parts)))
+        long = {p for p in new if len(p) > MAX_CACHED_BYTES}
+        self.parts.update(new)
+        out = [b"".join(map(self.parts.__getitem__, parts)) for parts in split]
+        for p in long:
+            del self.parts[p]
+        return out
 
 
 def encoder(path: str) -> WordEncoder:
