@@ -103,7 +103,7 @@ def link(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """For each set, the first set of its component under links of at least the threshold."""
     share = round(threshold * 1000)
     sizes = np.array([len(s) for s in sets])
-    enough = lambda common, total: 1000 * common >= share * (total - common)
+    enough = lambda common, total: 1000 * common >= share * (total - common)
     if len(sets) == 2:
         common = len(np.intersect1d(*sets, assume_unique=True))
         return np.array([0, 0 if enough(common, sizes.sum()) else 1])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagforge.functions.joins import broadcast_if_small
+from flagforge.session import stage_table
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 SAMPLE_DOCS = 2_000  # documents per language, at most about, from which piece probabilities are learned
@@ -77,7 +78,7 @@ def learn(docs: DataFrame, vocabulary: str, lang_col: str = "lang", text_col: st
     Returns None if there is none."""
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     known = known.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = stage_table(known.groupBy("lang").agg(F.count("*").alias("n")), "language-sizes")
     chosen = known.join(broadcast_if_small(sizes), "lang").filter(
         F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1_000_000)) < F.lit(SAMPLE_DOCS * 1_000_000.0) / F.col("n"))
 
