@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagforge.functions.joins import null_safe_join
+from flagforge.session import stage_table
 
 HASH_BITS = 60
-DEFAULT_BUCKETS = 256
 HASH_BUCKET_BITS = 16
 
 
@@ -31,21 +31,20 @@ def hash_bucket(h: Column, bits: int = HASH_BUCKET_BITS) -> Column:
 
 
 def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str],
-                   bucket_col: str | None = None, buckets: int = DEFAULT_BUCKETS,
-                   prefix: str = "cum_") -> DataFrame:
+                   bucket_col: str | None = None, prefix: str = "cum_") -> DataFrame:
     """Add inclusive running sums ``<prefix><v>`` of ``value_cols`` in ascending ``order_cols``
     order within each group.
 
     Buckets come from ``bucket_col`` when given (it must be non-decreasing in the order). Else
-    the rows are range-partitioned on (group, order) into ``buckets`` partitions - Spark samples
-    the keys to balance partition sizes and places each row by binary search - and the
-    partition number is the bucket: within a group, later partitions hold later keys.
+    the rows are range-partitioned on (group, order) - Spark samples the keys to balance partition
+    sizes, and merges neighbouring partitions of small tables - and staged with the partition
+    number as their bucket: within a group, later partitions hold later keys.
     """
     if bucket_col is None:
-        # At least one bucket per shuffle partition, so slices shrink as the cluster is sized up;
-        # adaptive execution merges neighbouring (still ordered) partitions of small inputs.
-        parts = max(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-        df = df.repartitionByRange(parts, *group_cols, *order_cols).withColumn("_bkt", F.spark_partition_id())
+        # Range bounds are sampled anew whenever the exchange is planned, so the numbered rows are
+        # written once: bucket totals and rows below must agree on every row's bucket.
+        ordered = df.repartitionByRange(*group_cols, *order_cols)
+        df = stage_table(ordered.withColumn("_bkt", F.spark_partition_id()), "ordered-buckets")
         bucket_col = "_bkt"
     totals = df.groupBy(*group_cols, bucket_col).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     before = Window.partitionBy(*group_cols).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)

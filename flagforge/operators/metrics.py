@@ -120,7 +120,7 @@ def roc_auc(table: DataFrame, by: list[str]) -> DataFrame:
     area = F.sum(F.col("neg") * ((F.col("tp") - F.col("pos")) + F.col("pos") / 2.0))
     g = table.groupBy(*by).agg(area.alias("_a"), F.first("P").alias("P"), F.first("N").alias("N"))
     ok = (F.col("P") > 0) & (F.col("N") > 0)
-    return g.select(*by, F.when(ok, F.col("_a") / (F.col("P") * F.col("N"))).alias("roc_auc"))
+    return g.select(*by, F.when(ok, F.col("_a") / (F.col("P").cast("double") * F.col("N"))).alias("roc_auc"))
 
 
 def average_precision(table: DataFrame, by: list[str]) -> DataFrame:

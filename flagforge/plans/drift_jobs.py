@@ -24,8 +24,13 @@ def prevalence_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def year_slices(spark: SparkSession, tables_dir: str, base_year: int = 2024,
                 current_year: int = 2025) -> tuple[DataFrame, DataFrame]:
     h = T.contract_history(spark, tables_dir)
-    y = F.year("ctt_reporting_date")
-    return h.filter(y == base_year), h.filter(y == current_year)
+    date, kind = F.col("ctt_reporting_date"), h.schema["ctt_reporting_date"].dataType
+
+    def year(y: int) -> DataFrame:
+        # A range of dates, unlike a function of them, lets the scan skip row groups.
+        return h.filter((date >= F.lit(f"{y}-01-01").cast(kind)) & (date < F.lit(f"{y + 1}-01-01").cast(kind)))
+
+    return year(base_year), year(current_year)
 
 
 def ks_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,11 +37,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Jobs read the setting from the session. Only when it is unset (a local session, as in
-    tests) is a fresh folder under the system temporary directory chosen and set.
+    Jobs read the setting from the session. Where it is unset, a local session gets a fresh folder
+    under the system temporary directory; on a cluster that is an error, since machines would
+    write to disks that the others cannot read.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"flagforge-checkpoints-{uuid.uuid4().hex}")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

@@ -24,7 +24,8 @@ PARSED_COLUMNS = [
     "reporting_date", "anomaly_description", "anomaly_flag", "ctt_financed_amount", "ctt_term_months",
 ]
 NULL_TOKENS = ["", "NA"]
-FIELD_PATTERN = ';("(?:[^"]|"")*"|[^;]*)'
+# Possessive quantifiers keep the matcher's stack flat, however long a quoted field is.
+FIELD_PATTERN = ';("[^"]*+(?:""[^"]*+)*+"|[^;]*)'
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 INTEGER_PATTERN = r"^[+-]?\d+$"

@@ -36,3 +36,13 @@ def test_first_k_per_group_is_exact_and_stable(spark):
     counts = {r[0]: r[1] for r in a.groupBy("g").count().collect()}
     assert counts == {"hot": 1234, "cold": 5000}
     assert sorted(r[0] for r in a.select("id").collect()) == sorted(r[0] for r in b.select("id").collect())
+
+
+def test_running_totals_with_a_million_keys(spark):
+    """More keys than Spark reads to choose range bounds, beside another column."""
+    df = spark.range(0, 1_000_000, numPartitions=8).select(
+        F.lit("a").alias("g"), ((F.col("id") * 7919) % 1_000_003).alias("x"), (F.col("id") % 5).alias("v"),
+        F.concat(F.lit("row "), "id").alias("note"))
+    got = running_totals(df, ["g"], ["x"], ["v"]).select("x", "v", "cum_v", "note").toPandas().sort_values("x")
+    assert len(got) == 1_000_000
+    assert (got["v"].cumsum() == got["cum_v"]).all()
