@@ -1,5 +1,9 @@
 """Streaming jobs run to completion over the tables of a folder (each table file is read as
-a stream source), returning the maintained output table."""
+a stream source), returning the maintained output table.
+
+State and stream checkpoints lie in ``output_dir``: a later call with the same folder goes on where
+the last one stopped and reads only what has arrived since. Without ``output_dir`` each call starts
+anew."""
 
 from __future__ import annotations
 
@@ -24,9 +28,13 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     return reader.parquet(path)
 
 
+def _stream_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    return os.path.join(output_dir, job) if output_dir else output_folder(spark, job)
+
+
 def streaming_warning_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Warning counts per table key and text, maintained from the DQ log read as a stream."""
-    out = output_folder(spark, "warning_counts_stream", output_dir)
+    out = _stream_folder(spark, "warning_counts_stream", output_dir)
     qs, sink = warning_counts.start(table_stream(spark, tables_dir, "dq_log"), T.entity_registry(spark, tables_dir),
                                     os.path.join(out, "state"), os.path.join(out, "checkpoint"))
     warning_counts.await_all(qs)
@@ -35,7 +43,7 @@ def streaming_warning_counts(spark: SparkSession, tables_dir: str, output_dir: s
 
 def streaming_contract_labels(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per-contract VIN-anomaly labels of the current layer, upserted from the streamed log."""
-    out = output_folder(spark, "contract_labels_stream", output_dir)
+    out = _stream_folder(spark, "contract_labels_stream", output_dir)
     q, sink = contract_labels.start(table_stream(spark, tables_dir, "dq_log"), T.contract_current(spark, tables_dir),
                                     os.path.join(out, "state"), os.path.join(out, "checkpoint"))
     q.awaitTermination()
@@ -50,7 +58,7 @@ def streaming_contract_scoring(spark: SparkSession, tables_dir: str, output_dir:
     from flagforge.plans.model_jobs import _fitted
     _, train, prep = _fitted(spark, tables_dir)
     model = Mo.fit_logistic(prep.transform(train), TARGET, False)
-    out = output_folder(spark, "contract_scores_stream", output_dir)
+    out = _stream_folder(spark, "contract_scores_stream", output_dir)
     sink = os.path.join(out, "scores")
     q = contract_scoring.start(table_stream(spark, tables_dir, "contract_current"), prep, model, sink,
                                os.path.join(out, "checkpoint"))

@@ -1,10 +1,10 @@
-"""Keyed tables maintained by streaming micro-batches, safe to replay.
+"""Counts maintained by streaming micro-batches, safe to replay.
 
-Each micro-batch writes its rows to a new folder ``<root>/batch_id=<n>/attempt=<id>``. A batch
-that is re-run after a failure or restart writes a new attempt with the same content (it
-reads only earlier batches), and readers take the newest attempt of every batch, so nothing is
-counted twice and nothing is deleted. Files of a write that did not commit are never visible.
-The stream's own checkpoint records which batches are committed.
+Each micro-batch writes only what it adds, to a new folder ``<root>/batch_id=<n>/attempt=<id>``; a
+count is the sum over batches. A batch that is re-run after a failure or restart writes a new
+attempt with the same content, and readers take the newest attempt of every batch, so nothing is
+counted twice and nothing is deleted. Files of a write that did not commit are never visible. The
+stream's own checkpoint records which batches are committed.
 """
 
 from __future__ import annotations
@@ -13,46 +13,30 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
-class BatchTable:
-    def __init__(self, root: str, schema: str):
-        self.root = root
-        self.schema = schema
+class BatchCounts:
+    """Counts in column ``value`` per combination of the other columns of ``schema``."""
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def __init__(self, root: str, schema: str, value: str):
+        self.root, self.schema, self.value = root, schema, value
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(os.path.join(self.root, f"batch_id={batch_id}", f"attempt={attempt}"))
+        counts.write.parquet(os.path.join(self.root, f"batch_id={batch_id}", f"attempt={attempt}"))
 
-    def _read(self, spark: SparkSession) -> DataFrame | None:
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """The counts over all batches; empty before the first one."""
         try:
-            d = spark.read.schema(f"{self.schema}, batch_id bigint, attempt string").parquet(self.root)
-        except AnalysisException:
-            return None
-        newest = d.groupBy("batch_id").agg(F.max("attempt").alias("_newest"))
-        return (d.join(F.broadcast(newest), "batch_id")
-                .filter(F.col("attempt") == F.col("_newest")).drop("attempt", "_newest"))
-
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Rows written by batches before ``batch_id`` (empty when there are none)."""
-        d = self._read(spark)
-        if d is None:
-            return spark.createDataFrame([], self.schema)
-        return d.filter(F.col("batch_id") < batch_id).drop("batch_id")
-
-    def all(self, spark: SparkSession) -> DataFrame:
-        d = self._read(spark)
-        return spark.createDataFrame([], self.schema) if d is None else d.drop("batch_id")
-
-    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Rows of the newest batch (optionally the newest before ``before``)."""
-        d = self._read(spark)
-        if d is None:
+            added = spark.read.schema(f"{self.schema}, batch_id bigint, attempt string").parquet(self.root)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], self.schema)
-        if before is not None:
-            d = d.filter(F.col("batch_id") < before)
-        last = d.agg(F.max("batch_id").alias("_last"))
-        return d.join(F.broadcast(last), d["batch_id"] == last["_last"]).drop("batch_id", "_last")
+        newest = added.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        keys = [c for c in added.columns if c not in (self.value, "batch_id", "attempt")]
+        return (added.join(F.broadcast(newest), ["batch_id", "attempt"], "left_semi")
+                .groupBy(*keys).agg(F.sum(self.value).cast("long").alias(self.value)))

@@ -9,8 +9,8 @@ logging time is not a cut-off). Two streaming queries share the tagged log strea
   so each batch only looks up its own keys - passes on the first sighting of each contract,
   which adds to the key's distinct-contract count.
 
-Each query upserts its per-key counts into its own keyed table, one folder per micro-batch
-(replay-safe); the output table joins the newest version of both.
+Each query writes what a micro-batch adds per key to a folder of its own (replay-safe); the output
+table joins the totals of both.
 """
 
 from __future__ import annotations
@@ -23,35 +23,26 @@ from pyspark.sql import functions as F
 from flagforge.functions.joins import null_safe_join
 from flagforge.functions.labels import is_vin_warning
 from flagforge.operators.warnings import warnings_by_table_key
-from flagforge.streaming.batch_tables import BatchTable
+from flagforge.streaming.batch_tables import BatchCounts
 
 KEYS = ["table_key", "description"]
 
 
-def _upsert(table: BatchTable, delta: DataFrame, value: str, batch_id: int) -> None:
-    spark = delta.sparkSession
-    merged = (table.latest(spark, before=batch_id).unionByName(delta)
-              .groupBy(*KEYS).agg(F.sum(value).cast("long").alias(value)))
-    table.write(merged, batch_id)
-
-
 class WarningCountsSink:
     def __init__(self, state_dir: str):
-        self.rows = BatchTable(os.path.join(state_dir, "warnings"),
-                               "table_key string, description string, warnings bigint")
-        self.contracts = BatchTable(os.path.join(state_dir, "contracts"),
-                                    "table_key string, description string, contracts bigint")
+        self.rows = BatchCounts(os.path.join(state_dir, "warnings"),
+                                "table_key string, description string, warnings bigint", "warnings")
+        self.contracts = BatchCounts(os.path.join(state_dir, "contracts"),
+                                     "table_key string, description string, contracts bigint", "contracts")
 
     def add_rows(self, batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("warnings"))
-        _upsert(self.rows, delta, "warnings", batch_id)
+        self.rows.add(batch.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("warnings")), batch_id)
 
     def add_first_sightings(self, batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("contracts"))
-        _upsert(self.contracts, delta, "contracts", batch_id)
+        self.contracts.add(batch.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("contracts")), batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        t = null_safe_join(self.rows.latest(spark), self.contracts.latest(spark), KEYS, "left")
+        t = null_safe_join(self.rows.totals(spark), self.contracts.totals(spark), KEYS, "left")
         return t.select(*KEYS, "warnings", F.coalesce("contracts", F.lit(0)).cast("long").alias("contracts"),
                         is_vin_warning(F.col("description")).alias("is_vin_warning"))
 

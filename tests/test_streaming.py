@@ -2,12 +2,14 @@ import os
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flagforge.plans import streaming_jobs as StJ
 from flagforge.plans import warning_jobs as WJ
 from flagforge.sources import tables as T
 from flagforge.streaming import contract_labels, warning_counts
+from flagforge.streaming.batch_tables import BatchCounts
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck_connection
 
@@ -78,5 +80,28 @@ def test_replayed_batch_counts_once(spark, tmp_path):
     sink.add_rows(batch, 0)
     sink.add_rows(batch, 0)  # the same micro-batch run again after a restart
     sink.add_rows(rows, 1)
-    got = {(r["table_key"], r["description"]): r["warnings"] for r in sink.rows.latest(spark).collect()}
+    got = {(r["table_key"], r["description"]): r["warnings"] for r in sink.rows.totals(spark).collect()}
     assert got and all(v == 3 for v in got.values())
+
+
+def test_jobs_resume_with_new_log_rows(spark, small_dir, tmp_path):
+    tables, out = tmp_path / "tables", str(tmp_path / "out")
+    tables.mkdir()
+    for name in ("contract_current", "entity_registry"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), tables / f"{name}.parquet")
+    log, arrived = T.dq_log(spark, small_dir), str(tables / "dq_log.parquet")
+    for part in (0, 1):
+        log.filter(F.pmod("log_id", F.lit(2)) == part).write.mode("append").parquet(arrived)
+        counts = StJ.streaming_warning_counts(spark, str(tables), out)
+        labels = StJ.streaming_contract_labels(spark, str(tables), out)
+    cols = ["table_key", "description", "warnings", "contracts", "is_vin_warning"]
+    assert _rows(counts, cols) == _rows(WJ.warning_summary_by_entity(spark, small_dir), cols)
+    assert_same(labels, duck_connection(small_dir), StJ.STREAMING_CONTRACT_LABELS_SQL)
+
+
+def test_unreadable_state_is_an_error(spark, tmp_path):
+    counts = BatchCounts(str(tmp_path / "none"), "k string, n bigint", "n")
+    assert counts.totals(spark).isEmpty()
+    broken = BatchCounts(str(tmp_path), "k string, k string, n bigint", "n")
+    with pytest.raises(AnalysisException):
+        broken.totals(spark).collect()
