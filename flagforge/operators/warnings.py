@@ -127,3 +127,21 @@ def approx_distinct_warned_contracts(log: DataFrame, registry: DataFrame, rsd: f
              .agg(F.count_distinct("contract_number").alias("_exact")))
     return (approx.join(exact, "table_key", "left")
             .select("table_key", "warnings", F.coalesce("_exact", "_approx").cast("long").alias("approx_contracts")))
+
+
+def warning_reruns(log: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per table key and month: contract warnings, those that a rerun logged again, and the hours
+    between both. A rerun repeats a finding of the run just before it.
+
+    Findings are compared by a digest, so that long payloads don't travel through the shuffles."""
+    finding = F.sha2(F.to_json(F.struct("FwkEntityId", "Description", "Output")), 256)
+    rows = warnings_by_table_key(log, registry.dropDuplicates(["table_key"])).select(
+        "table_key", finding.alias("finding"), "run_id", "logged_at")
+    originals = rows.groupBy("table_key", "finding", (F.col("run_id") + 1).alias("run_id")).agg(
+        F.min("logged_at").alias("first_logged_at"))
+    hours = (F.expr("cast(cast(logged_at - first_logged_at as interval second) as decimal(18, 6))").cast("double") / 3600)
+    month = F.trunc(F.col("logged_at").cast("date"), "month").cast("timestamp_ntz")
+    return (rows.join(originals, ["table_key", "finding", "run_id"], "left").groupBy("table_key", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("warnings"), F.count("first_logged_at").alias("reruns"),
+                 F.avg(hours).alias("mean_delay_hours"), F.max(hours).alias("max_delay_hours"))
+            .filter(F.col("reruns") > 0))

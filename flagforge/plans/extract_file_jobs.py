@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-import time
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,25 @@ from flagforge.sources import tables as T
 
 def output_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
     """A fresh folder for one run of a job: ``<output_dir>/run-<time>-<id>``, or one under the
-    shared checkpoint root. Runs never delete earlier output; the newest run folder (they sort
-    by time) supersedes the others."""
-    run = f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    shared checkpoint root. Runs never delete earlier output; ``newest_output`` finds the run that
+    supersedes the others."""
+    run = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     if output_dir:
         return os.path.join(output_dir, run)
     return os.path.join(checkpoint_root(spark), "outputs", job, run)
 
 
+def newest_output(spark: SparkSession, output_dir: str, part: str) -> str:
+    """Path of the newest complete output ``part`` (such as ``merged`` or ``history_layer``) that a
+    job wrote under ``output_dir``. Unfinished runs are passed over."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(output_dir, "run-*", part, "_SUCCESS"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    done = sorted(str(f.getPath().getParent().toString()) for f in found or [])
+    if not done:
+        raise FileNotFoundError(f"no finished run of {part} under {output_dir}")
+    return done[-1]
+
+
 def parsed(spark: SparkSession, tables_dir: str, keep_source: bool = False, staged: bool = False) -> DataFrame:
     """The parsed extract; ``staged`` writes it once for jobs that make several passes."""
     df = X.parsed_extract(T.extract_lines(spark, tables_dir), keep_source)
@@ -92,3 +103,32 @@ def write_extract_chunks(spark: SparkSession, tables_dir: str, output_dir: str |
     D.write_delimited(df, out, sep=";", max_records_per_file=chunk_size)
     back = D.read_delimited(spark, out, sep=";", schema=df.schema).withColumn("file", F.input_file_name())
     return back.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def load_merged_extract(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the merged extract as one delimited text with a single header, load it back and account
+    for every source line, per source file.
+
+    The text lies in ordered part files of which the first holds the header, so that many tasks write
+    and read it; the parts joined in order are one ``;`` file. Line breaks inside fields are escaped,
+    which lets readers split the text anywhere between lines."""
+    lines = T.extract_lines(spark, tables_dir)
+    out = output_folder(spark, "loaded_extract", output_dir)
+    D.write_splittable(X.merged_text(lines), os.path.join(out, "merged"))
+    text = D.read_splittable(spark, newest_output(spark, os.path.dirname(out), "merged"),
+                             ["file_name", "line_number", *X.EXTRACT_TEXT_COLUMNS])
+    text = text.withColumn("line_number", F.col("line_number").cast("int"))
+    return X.account_for_lines(lines, text)
+
+
+LOAD_MERGED_EXTRACT_SQL = f"""
+WITH {MERGED_CTE},
+lines AS (SELECT file_name, count(*) FILTER (WHERE line_number > 1) AS data_lines FROM extract_lines GROUP BY 1),
+dropped AS (SELECT file_name, count(*) AS dropped_lines FROM dat WHERE found > expected GROUP BY 1),
+loaded AS (SELECT file_name, count(*) AS loaded_rows,
+                  count(*) FILTER (WHERE reporting_date IS NOT NULL AND ({PARSE_DATE_SQL.format(x='reporting_date')}) IS NULL) AS bad_dates
+           FROM merged GROUP BY 1)
+SELECT file_name, data_lines, coalesce(dropped_lines, 0) AS dropped_lines, coalesce(loaded_rows, 0) AS loaded_rows,
+       coalesce(bad_dates, 0) AS bad_dates, CAST(0 AS BIGINT) AS changed_rows
+FROM lines LEFT JOIN dropped USING (file_name) LEFT JOIN loaded USING (file_name)
+"""

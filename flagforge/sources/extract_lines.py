@@ -12,6 +12,8 @@ no hot key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +119,26 @@ def parsed_extract(lines: DataFrame, keep_source: bool = False) -> DataFrame:
     return parse_typed(merged_text(lines), keep_source)
 
 
+def account_for_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per source file: data lines, dropped lines, rows of ``loaded`` (the merged text as read back),
+    dates that are present but not valid, and loaded rows that differ from the source line's values.
+
+    Both sides are counted per distinct row instead of joined, so repeated lines compare rightly."""
+    typed = parse_typed(loaded, keep_source=True)
+    source = parsed_extract(lines, keep_source=True)
+    sides = typed.withColumn("_n", F.lit(1)).unionByName(source.withColumn("_n", F.lit(-1)))
+    changed = sides.groupBy(*source.columns).agg(F.sum("_n").alias("_n")).filter(F.col("_n") > 0).select(
+        "file_name", F.col("_n").alias("changed_rows"))
+    bad_date = F.col("reporting_date").isNotNull() & parse_timestamp(F.col("reporting_date")).isNull()
+    parts = [lines.select("file_name", (F.col("line_number") > 1).cast("long").alias("data_lines")),
+             bad_lines(lines).select("file_name", (F.col("action") == "dropped").cast("long").alias("dropped_lines")),
+             loaded.select("file_name", F.lit(1).cast("long").alias("loaded_rows"), bad_date.cast("long").alias("bad_dates")),
+             changed]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    names = ["data_lines", "dropped_lines", "loaded_rows", "bad_dates", "changed_rows"]
+    return stacked.groupBy("file_name").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
+
+
 def row_key(file_name: Column, line_number: Column) -> Column:
     """Stable unique key of an extract row: its source file and line."""
     return F.concat(file_name, F.lit(":"), line_number.cast("string"))
