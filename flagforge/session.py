@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+_STAGED = threading.local()  # folders that stage_table wrote in this thread, oldest first
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "flagforge",
                   extra: dict | None = None) -> SparkSession:
@@ -62,4 +66,26 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "stages", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    _staged().append(path)
     return spark.read.parquet(path)
+
+
+def _staged() -> list[str]:
+    if not hasattr(_STAGED, "folders"):
+        _STAGED.folders = []
+    return _STAGED.folders
+
+
+def stage_result(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, then remove the tables that were staged on the way to it.
+
+    Only folders written by this call are removed; DataFrames that ``build`` made must not be used
+    afterwards."""
+    before = len(_staged())
+    result = stage_table(build(), name)
+    *on_the_way, kept = _staged()[before:]
+    for folder in on_the_way:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _staged()[before:] = [kept]
+    return result

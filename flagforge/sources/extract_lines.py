@@ -14,9 +14,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flagforge.functions.joins import broadcast_if_small
+from flagforge.session import stage_table
+
 EXTRACT_TEXT_COLUMNS = [
     "layer_name", "ctt_cms_contract_number", "ctt_vin", "ctt_asset_type_segment", "ctt_financed_amount",
     "ctt_term_months", "entity_name", "reporting_date", "anomaly_description", "anomaly_flag",
@@ -49,12 +52,22 @@ def _null_token(v: Column) -> Column:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read delimited text files as ``(file_name, line_number, line)``; each file is read whole
-    by one task, which suits chunk files of bounded size."""
-    raw = spark.read.text(path, wholetext=True).withColumn("file_name", F.input_file_name())
-    lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n")
-    return raw.select("file_name", F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
+    """Read delimited text files as ``(file_name, line_number, line)``.
+
+    Large files are split over tasks. Lines are numbered from their place in a split and the number
+    of lines in the splits before it, so no file passes through one task. The lines are staged with
+    their places, since another read may split the files otherwise (splits depend on the number of
+    running executors)."""
+    place = ["file_name", "split_start"]
+    rows = stage_table(spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line")), "text-lines")
+    splits = rows.groupBy(*place).agg(F.min("row").alias("first_row"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(*place, "first_row", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    number = F.col("before") + F.col("row") - F.col("first_row") + 1
+    return rows.join(broadcast_if_small(stage_table(splits, "file-splits")), place).select(
+        "file_name", number.cast("int").alias("line_number"), "line")
 
 
 def field_counts(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -45,3 +45,18 @@ def test_read_lines_from_files(spark, tmp_path):
     lines = X.read_lines(spark, str(folder))
     got = sorted(tuple(r) for r in X.merged_text(lines, ["a", "b"]).select("a", "b").collect())
     assert got == [("1", "x;y"), ("2", None), ("3", "q")]
+
+
+def test_large_files_are_split_with_right_line_numbers(spark, tmp_path):
+    for name, n in (("a", 30_000), ("b", 7), ("c", 12_345)):
+        (tmp_path / f"{name}.csv").write_text("".join(f"{name};{i}\n" for i in range(1, n + 1)))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        assert spark.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions() > 3
+        lines = X.read_lines(spark, str(tmp_path))
+        assert lines.count() == 30_000 + 7 + 12_345
+        assert lines.filter(F.split("line", ";")[1].cast("int") != F.col("line_number")).isEmpty()
+    finally:
+        spark.conf.set(setting, before)
