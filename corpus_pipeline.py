@@ -16,7 +16,7 @@ from flagforge.llm.jobs import SEQUENCE_TOKENS, pseudonym_key
 from flagforge.llm.packing import pack
 from flagforge.llm.pseudonyms import pseudonymise_texts
 from flagforge.llm.tokens import token_pieces, vocabulary_path
-from flagforge.session import stage_table
+from flagforge.session import stage_result
 from flagforge.sources.tables import load_table
 
 NEAR_DUPLICATE_WORDS = 5
@@ -64,5 +64,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the packed sequences."""
     docs = load_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = stage_table(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = stage_result(spark, name.replace(" ", "-"), lambda: stage(spark, docs, tables_dir))
     return docs
