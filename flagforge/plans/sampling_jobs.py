@@ -15,9 +15,10 @@ from flagforge.sources.extract_lines import PARSED_COLUMNS, row_key
 LABEL = "anomaly_flag"
 
 
-def keyed_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed extract with ``row_key`` = source file and line, unique and stable per row."""
-    p = parsed(spark, tables_dir, keep_source=True, staged=True)
+def keyed_extract(spark: SparkSession, tables_dir: str, staged: bool = True) -> DataFrame:
+    """Parsed extract with ``row_key`` = source file and line, unique and stable per row; ``staged``
+    as in ``parsed``."""
+    p = parsed(spark, tables_dir, keep_source=True, staged=staged)
     return p.withColumn("row_key", row_key(F.col("file_name"), F.col("line_number"))).drop("file_name", "line_number")
 
 
@@ -32,7 +33,7 @@ def stratified_extract_sample(spark: SparkSession, tables_dir: str, frac: float
 
 def approx_stratified_sample(spark: SparkSession, tables_dir: str, frac: float = 0.01, seed: int = 42) -> DataFrame:
     """Per-row Bernoulli sample at 1% of rows with a label; stratum sizes are only approximate."""
-    d = keyed_extract(spark, tables_dir).filter(F.col(LABEL).isNotNull())
+    d = keyed_extract(spark, tables_dir, staged=False).filter(F.col(LABEL).isNotNull())
     return S.bernoulli_sample(d, "row_key", frac, seed).select(*PARSED_COLUMNS)
 
 
