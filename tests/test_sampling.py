@@ -41,6 +41,19 @@ def test_extract_sample_counts(spark, folder, tmp_path):
         assert counts.get(flag, 0) == _half_even(0.01 * n)
 
 
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_approximate_sample_size_is_within_four_deviations(spark, folder):
+    d = os.path.join(data_root(), folder)
+    rows = SJ.keyed_extract(spark, d).filter(F.col("anomaly_flag").isNotNull()).drop("row_key")
+    sizes = {r[0]: r[1] for r in rows.groupBy("anomaly_flag").count().collect()}
+    got = SJ.approx_stratified_sample(spark, d)
+    counts = {r[0]: r[1] for r in got.groupBy("anomaly_flag").count().collect()}
+    assert set(counts) <= set(sizes)
+    for flag, n in sizes.items():
+        assert abs(counts.get(flag, 0) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
+    assert got.exceptAll(rows.select(got.columns)).isEmpty()
+
+
 def test_split_allocation_rule(spark):
     rows = [(i, 0) for i in range(5021)] + [(10000 + i, 1) for i in range(34)]
     df = spark.createDataFrame(rows, "k int, y int")
@@ -59,7 +72,7 @@ def test_repeated_splits_are_complete_and_disjoint(spark, folder):
                                      F.count_if(F.col("split") == "test").alias("t")).collect()
     assert len(per) == 5
     for r in per:
-        assert r["c"] == n and r["k"] == n and r["t"] == math.ceil(0.2 * n) or r["t"] == math.ceil(n / 5)
+        assert r["c"] == n and r["k"] == n and r["t"] in (math.ceil(0.2 * n), math.ceil(n / 5))
     tests = [set(x[0] for x in s.filter((F.col("iteration") == i) & (F.col("split") == "test")).select("row_key").collect())
              for i in (1, 2)]
     assert tests[0] != tests[1]
