@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from flagforge.llm import language, toxicity
 from flagforge.llm.decontaminate import contained_items
+from flagforge.llm.hard_negatives import hard_negatives
 from flagforge.llm.html_text import extract_text
+from flagforge.llm.importance import resample
 from flagforge.llm.jaccard_groups import similar_documents
+from flagforge.llm.mixing import mix
 from flagforge.llm.packing import pack
 from flagforge.llm.pseudonyms import pseudonymise_texts
 from flagforge.llm.token_files import read_token_files, write_token_files
@@ -93,3 +96,23 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose sets of three-word shingles have a similarity of 0.9 or more."""
     return similar_documents(load_table(spark, tables_dir, "documents"), threshold=0.9, words=3)
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix the sources of all documents in the proportions 1, 2 and 3, repeating, up to three times each."""
+    return mix(load_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def draw_benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents of at least 20 words, by their likeness to the benchmark texts."""
+    return resample(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"),
+                    percent=5, min_words=20)
+
+
+def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. Every seventh vector is filed under the next of the ten
+    labels, so that some negatives are as close as positives."""
+    rows = load_table(spark, tables_dir, "embeddings").filter("vec_id IS NOT NULL AND label IS NOT NULL")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = integer_vectors(rows, keep={"label": moved})
+    return hard_negatives(vectors, vectors.filter(F.col("vec_id") % 100 == 0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagforge.session import stage_table
@@ -25,15 +25,16 @@ PAIRS = "query_id long, vec_id long, score long"
 
 
 def integer_vectors(vectors: DataFrame, scale: float = 256.0, id_col: str = "vec_id",
-                    vector_col: str = "embedding") -> DataFrame:
-    """``vec_id, v, norm``: components as ``floor(scale * x)``. Rows whose id or vector is null, or
+                    vector_col: str = "embedding", keep: dict[str, Column] | None = None) -> DataFrame:
+    """``vec_id, v, norm``: components as ``floor(scale * x)``, and the columns to ``keep`` by name. Rows whose id or vector is null, or
     whose vector is empty or holds a null, infinite or not-a-number component, are left out."""
+    kept = [c.alias(name) for name, c in (keep or {}).items()]
     x = vectors.select(F.col(id_col).cast("long").alias("vec_id"),
-                       F.col(vector_col).cast("array<double>").alias("x"))
+                       F.col(vector_col).cast("array<double>").alias("x"), *kept)
     finite = F.forall("x", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
     x = x.filter(F.col("vec_id").isNotNull() & F.col("x").isNotNull() & (F.size("x") > 0) & finite)
     v = F.transform("x", lambda c: F.floor(c * scale).cast("double"))
-    x = x.select("vec_id", v.alias("v"))
+    x = x.select("vec_id", v.alias("v"), *(keep or {}))
     return x.withColumn("norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, c: s + c * c)))
 
 
