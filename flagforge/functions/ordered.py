@@ -62,6 +62,34 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str],
     return result.drop(*drop)
 
 
+def as_of_join(events: DataFrame, states: DataFrame, key: str, event_time: str, state_time: str) -> DataFrame:
+    """Every event with the latest state of its key at or before the event's time.
+
+    Adds ``state``, a struct of the other columns of ``states`` that begins with ``state_time`` and is NULL
+    where no state is that old, and ``key_known``, whether the key has any state at all. Of states with equal
+    key and time the one with the greatest values counts. Events without a key or a time match nothing.
+
+    Events and states are range-partitioned together by key and time. Each slice of a key carries its own
+    latest state forward, and what earlier slices hand on is read from a table of one row per slice, so a
+    hot key is spread over tasks."""
+    state = F.struct(state_time, *[c for c in states.columns if c not in (key, state_time)])
+    known = states.filter(F.col(key).isNotNull() & F.col(state_time).isNotNull())
+    rows = known.select(F.col(key).alias("_key"), F.col(state_time).alias("_time"), F.lit(0).alias("_kind"), state.alias("_state"))
+    rows = rows.unionByName(events.select(F.col(key).alias("_key"), F.col(event_time).alias("_time"), F.lit(1).alias("_kind"),
+                                          F.struct("*").alias("_event")), allowMissingColumns=True)
+    # Events of one moment are told apart by a hash, so that they need not share a slice.
+    rows = rows.repartitionByRange("_key", "_time", "_kind", F.xxhash64("_event"))
+    rows = stage_table(rows.withColumn("_slice", F.spark_partition_id()), "as-of-rows")
+    of_key = Window.partitionBy("_key")
+    earlier = of_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = rows.groupBy("_key", "_slice").agg(F.max("_state").alias("_last")).select(
+        "_key", "_slice", F.max("_last").over(earlier).alias("_carried"), F.max("_last").over(of_key).isNotNull().alias("_known"))
+    inside = Window.partitionBy("_key", "_slice").orderBy("_time", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("_own", F.max("_state").over(inside)).filter("_kind = 1").join(slices, ["_key", "_slice"], "left")
+    return found.select("_event.*", F.when(F.col("_time").isNotNull(), F.coalesce("_own", "_carried")).alias("state"),
+                        F.coalesce("_known", F.lit(False)).alias("key_known"))
+
+
 def take_first_per_group(df: DataFrame, group_cols: list[str], hash_col: str, tie_cols: list[str],
                          quota_col: str, weight_col: str | None = None, take_col: str = "_take") -> DataFrame:
     """Mark the first ``quota_col`` rows of each group in (hash, ties) order.

@@ -10,12 +10,17 @@ PAYLOAD_KEY = "ctt_cms_contract_number"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is one whole JSON value by the strict rules; false for NULL."""
+    # As the only element of an array, a text parses only if it is one whole JSON value.
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+
+
 def payload_contract_number(output: Column) -> Column:
     """Top-level contract number of a payload: a JSON string's text unchanged, a JSON number's
     digits; NULL for an absent key, JSON null, a nested key, NULL or invalid JSON."""
-    # As the only element of an array, a payload parses only if it is one whole JSON value.
-    wrapped = F.from_json(F.concat(F.lit("["), output, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.when(F.size(wrapped) == 1, F.get_json_object(output, f"$.{PAYLOAD_KEY}"))
+    return F.when(is_json(output), F.get_json_object(output, f"$.{PAYLOAD_KEY}"))
 
 
 def is_contract_warning(fwk_entity_id: Column, table_key: Column | str | None = None) -> Column:

@@ -7,12 +7,12 @@ A log row belongs to a contract table when its ``FwkEntityId`` ends with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagforge.functions.joins import broadcast_if_small
 from flagforge.functions.labels import anomaly_description, anomaly_flag, is_vin_warning
-from flagforge.functions.payload import is_contract_warning, payload_contract_number
+from flagforge.functions.payload import is_contract_warning, is_json, payload_contract_number
 
 KEY = "ctt_cms_contract_number"
 
@@ -81,8 +81,7 @@ def attach_warnings_gated(records: DataFrame, log: DataFrame, gate_entity: str,
 def warning_log_rejects(log: DataFrame) -> DataFrame:
     """Contract warnings without a usable contract number, with the reason."""
     out = F.col("Output")
-    valid_json = F.get_json_object(out, "$").isNotNull() | (F.trim(out) == "null")
-    reason = (F.when(out.isNull(), "no_payload").when(~valid_json, "invalid_json").otherwise("no_key"))
+    reason = F.when(out.isNull(), "no_payload").when(~is_json(out), "invalid_json").otherwise("no_key")
     return (contract_warnings(log).filter(F.col("contract_number").isNull())
             .select("log_id", "FwkEntityId", reason.alias("reason")))
 
@@ -129,14 +128,18 @@ def approx_distinct_warned_contracts(log: DataFrame, registry: DataFrame, rsd: f
             .select("table_key", "warnings", F.coalesce("_exact", "_approx").cast("long").alias("approx_contracts")))
 
 
+def finding_digest() -> Column:
+    """Tells findings apart: rows of the log that agree in source, text and payload (exact text, NULLs equal)."""
+    return F.sha2(F.to_json(F.struct("FwkEntityId", "Description", "Output")), 256)
+
+
 def warning_reruns(log: DataFrame, registry: DataFrame) -> DataFrame:
     """Per table key and month: contract warnings, those that a rerun logged again, and the hours
     between both. A rerun repeats a finding of the run just before it.
 
     Findings are compared by a digest, so that long payloads don't travel through the shuffles."""
-    finding = F.sha2(F.to_json(F.struct("FwkEntityId", "Description", "Output")), 256)
     rows = warnings_by_table_key(log, registry.dropDuplicates(["table_key"])).select(
-        "table_key", finding.alias("finding"), "run_id", "logged_at")
+        "table_key", finding_digest().alias("finding"), "run_id", "logged_at")
     originals = rows.groupBy("table_key", "finding", (F.col("run_id") + 1).alias("run_id")).agg(
         F.min("logged_at").alias("first_logged_at"))
     hours = (F.expr("cast(cast(logged_at - first_logged_at as interval second) as decimal(18, 6))").cast("double") / 3600)
