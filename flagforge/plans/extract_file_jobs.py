@@ -44,17 +44,22 @@ def parsed(spark: SparkSession, tables_dir: str, keep_source: bool = False, stag
 
 
 def merge_extract_chunks(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stack every chunk file by column name, drop over-long lines, write one ';' file set.
+    """Stack every chunk file by column name, drop over-long lines, write one ';' text with one header.
 
-    Returns the merged rows read back from the written files, so the result is what was written;
+    Returns the merged rows read back from the written parts, so the result is what was written;
     the count of dropped lines is written beside it."""
     lines = T.extract_lines(spark, tables_dir)
-    merged = X.merged_text(lines)
     out = output_folder(spark, "merged_extract", output_dir)
-    D.write_delimited(merged, os.path.join(out, "merged"), sep=";")
+    D.write_splittable(X.merged_text(lines), os.path.join(out, "merged"))
     dropped = X.bad_lines(lines).filter(F.col("action") == "dropped").agg(F.count(F.lit(1)).alias("dropped_lines"))
     D.write_delimited(dropped, os.path.join(out, "dropped_count"), sep=";")
-    return D.read_delimited(spark, os.path.join(out, "merged"), sep=";", schema=merged.schema)
+    return read_merged(spark, os.path.join(out, "merged"))
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The merged extract's rows from the text that a job wrote to ``path``."""
+    text = D.read_splittable(spark, path, ["file_name", "line_number", *X.EXTRACT_TEXT_COLUMNS])
+    return text.withColumn("line_number", F.col("line_number").cast("int"))
 
 
 MERGE_EXTRACT_CHUNKS_SQL = f"WITH {MERGED_CTE} SELECT * FROM merged"
@@ -115,10 +120,7 @@ def load_merged_extract(spark: SparkSession, tables_dir: str, output_dir: str |
     lines = T.extract_lines(spark, tables_dir)
     out = output_folder(spark, "loaded_extract", output_dir)
     D.write_splittable(X.merged_text(lines), os.path.join(out, "merged"))
-    text = D.read_splittable(spark, newest_output(spark, os.path.dirname(out), "merged"),
-                             ["file_name", "line_number", *X.EXTRACT_TEXT_COLUMNS])
-    text = text.withColumn("line_number", F.col("line_number").cast("int"))
-    return X.account_for_lines(lines, text)
+    return X.account_for_lines(lines, read_merged(spark, newest_output(spark, os.path.dirname(out), "merged")))
 
 
 LOAD_MERGED_EXTRACT_SQL = f"""
