@@ -76,13 +76,13 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format, and their number.
-    The setting ``spark.flagforge.pseudonymKey`` names the key; without it each run has a random one."""
+    The setting ``spark.flagforge.pseudonym.secret`` holds the key; without it each run has a random one."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudonymise_texts(docs, pseudonym_key(spark), count_col="n_replaced")
 
 
 def pseudonym_key(spark: SparkSession) -> bytes | None:
-    key = spark.conf.get("spark.flagforge.pseudonymKey", None)
+    key = spark.conf.get("spark.flagforge.pseudonym.secret", None)  # Spark hides settings of such names in its logs
     return key.encode() if key else None
 
 

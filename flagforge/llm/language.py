@@ -36,6 +36,11 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; raised digits, fractions and Roman numeral signs are none."""
+    return any(any(map(str.isalpha, m[0])) for m in LETTERS.finditer(text or ""))
+
+
 class PieceModel:
     """Piece probabilities per language: ``languages`` and, per piece, one probability for each."""
 
@@ -105,7 +110,7 @@ def learn(docs: DataFrame, vocabulary: str, lang_col: str = "lang", text_col: st
 def identify(docs: DataFrame, model: PieceModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score`` for every document; ``score`` is the language's share of the total
     likelihood. Texts that are null or have no letter, and all texts when there is no model, are
-    ``und`` with score 0. Other columns are ignored."""
+    ``und`` with score 0. Of equally likely languages the first in the alphabet wins. Other columns are ignored."""
     slim = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     if model is None:
         return slim.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
@@ -125,7 +130,7 @@ def identify(docs: DataFrame, model: PieceModel | None, id_col: str = "doc_id",
                 scored = np.vstack([scored, m.log_likelihoods(new)])
                 langs, scores = [], []
                 for text, counts in zip(f["text"], words, strict=True):
-                    if not text or not LETTERS.search(text):
+                    if not has_letter(text):
                         langs.append(UNDETERMINED)
                         scores.append(0.0)
                         continue

@@ -61,14 +61,14 @@ class Sequences:
 
 
 def pack(pieces: DataFrame, max_tokens: int, max_pieces: int | None = None, max_attention: int | None = None,
-         rule: str = "norm", weights: tuple[float, float, float] | None = None,
+         rule: str = "norm", weights: tuple[float, float, float] = (1.0, 1.0, 1.0),
          length_col: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece; sequences are gapless from offset 0.
 
     Pieces are dealt evenly over tasks of about ``PIECES_PER_TASK`` pieces, and each task fills
     its own sequences with the longest pieces first; at most the last few sequences of a task
     stay half empty. ``max_pieces`` and ``max_attention`` default to bounds that the token
-    capacity implies, and then carry no weight in the choice. Null lengths and lengths under one
+    capacity implies; they rule no sequence out then, but weigh in the choice between sequences. Null lengths and lengths under one
     count as one token of room. All other columns pass through unchanged (existing columns named
     ``sequence_id`` or ``offset`` are replaced); an empty table gives an empty result.
 
@@ -78,7 +78,6 @@ def pack(pieces: DataFrame, max_tokens: int, max_pieces: int | None = None, max_
     if rule not in ("norm", "dot"):
         raise ValueError("rule is 'norm' or 'dot'")
     capacities = (max_tokens, max_pieces or max_tokens, max_attention or max_tokens ** 2)
-    weights = weights or (1.0, float(max_pieces is not None), float(max_attention is not None))
     staged = stage_table(pieces.drop("sequence_id", "offset"), "pieces")
     tasks = max(1, ceil(staged.count() / PIECES_PER_TASK))
     names = [c for c in staged.columns if c != length_col]

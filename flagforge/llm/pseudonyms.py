@@ -12,8 +12,11 @@ from __future__ import annotations
 import hashlib
 import re
 import secrets
+from bisect import bisect
 from datetime import date
+from functools import cache
 from math import isqrt, prod
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +27,19 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 
+@cache
+def _letters(block: int, kind: str) -> str:
+    """Letters of one kind (such as small ones) in a block of 128 characters."""
+    return "".join(c for c in map(chr, range(block, block + 128)) if category(c) == kind)
+
+
+def alphabet_of(character: str, alphabets: tuple[str, ...]) -> str | None:
+    """The letters or digits that may stand for a character; a letter outside ASCII stays in its script and case."""
+    if character.isascii() or not character.isalpha():
+        return next((a for a in alphabets if character in a), None)
+    return _letters(ord(character) & ~127, category(character))
+
+
 class Permutation:
     """Keyed permutations of the numbers below any size, without fixed points."""
 
@@ -69,7 +85,7 @@ class Permutation:
 
     def characters(self, text: str, kind: str, alphabets: tuple[str, ...] = (DIGITS, LOWER, UPPER)) -> str:
         """Permute letters and digits within their own alphabets; other characters stay in place."""
-        places = [(i, a) for i, c in enumerate(text) for a in alphabets if c in a]
+        places = [(i, a) for i, c in enumerate(text) if (a := alphabet_of(c, alphabets))]
         new = self.digits([a.index(text[i]) for i, a in places], [len(a) for _, a in places], kind)
         out = list(text)
         for (i, a), v in zip(places, new, strict=True):
@@ -170,7 +186,7 @@ def _secret(p: Permutation, text: str) -> str:
 # Kind, a string or pattern without which a text cannot hold it, its pattern, and its replacement.
 # The order matters: what an earlier kind has replaced is not looked at again.
 KINDS = (
-    ("email", "@", r"[A-Za-z0-9][A-Za-z0-9._%+\-]{0,63}@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}", _email),
+    ("email", "@", r"(?<![\w.%+\-])\w[\w.%+\-]*+@[\w\-]++(?:\.[\w\-]+)*\.[^\W\d_]{2,}", _email),
     ("secret", '"', r'(?i:(?<=token = ")|(?<=token=")|(?<=secret = ")|(?<=secret=")|(?<=password = ")|(?<=password=")'
                     r'|(?<=api_key = ")|(?<=api_key="))[^"\s]{8,}(?=")', _secret),
     ("key", "AKIA", r"\bAKIA[A-Z0-9]{16}\b", _key),
@@ -193,13 +209,17 @@ def pseudonymise(text: str | None, permutation: Permutation) -> tuple[str | None
     found: list[tuple[int, int, str]] = []
     for _, hint, pattern, change in _COMPILED:
         if hint is None or hint in text:
+            # Matches of one kind never overlap, so only those of earlier kinds are looked up.
+            starts, earlier = [start for start, _, _ in found], list(found)
             for m in pattern.finditer(text):
-                if all(m.end() <= a or m.start() >= b for a, b, _ in found):
+                i = bisect(starts, m.start())
+                if (i == 0 or earlier[i - 1][1] <= m.start()) and (i == len(starts) or m.end() <= starts[i]):
                     new = change(permutation, m.group())
                     if new is not None:
                         found.append((m.start(), m.end(), new))
+            found.sort()
     out, at = [], 0
-    for a, b, new in sorted(found):
+    for a, b, new in found:
         out += [text[at:a], new]
         at = b
     return "".join([*out, text[at:]]), len(found)
@@ -211,7 +231,8 @@ def pseudonymise_texts(docs: DataFrame, key: bytes | None = None, text_col: str
 
     Runs with the same key give the same pseudonyms. Without a key, a random one is made for this
     run and never stored, so nobody can trace pseudonyms back. ``count_col`` adds (or replaces) a
-    column with the number of replaced values. Null texts stay null."""
+    column with the number of replaced values. Null texts stay null. Texts are read whole, and repeated rows
+    stay; time grows with a text's length and not with its square."""
     permutation = Permutation(key or secrets.token_bytes(32))
     fields = [f for f in docs.schema.fields if f.name != count_col]
     schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == text_col else f for f in fields]

@@ -14,6 +14,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -28,6 +29,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORD_DATE = "2000-01-01T00:00:00Z"
 COALESCE_GAP = 64 * 1024
 MAX_READ = 8 * 1024 * 1024
+TASK_BYTES = 8 * 1024 * 1024  # of compressed records, at most about
 INDEX = ("key long, url string, payload_digest string, record_type string, refers_to long, path string, "
          "offset long, length long")
 RECORD = ("key long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, "
@@ -134,7 +136,8 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
     fetched with one read of at most ``MAX_READ`` bytes. Payloads are checked against their
     digests; without ``with_payload`` they are not returned. Revisits have a null payload."""
     placed = index.select("path", "offset", "length")
-    placed = placed.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    tasks = max(1, ceil((placed.agg(F.sum("length")).first()[0] or 0) / TASK_BYTES))
+    placed = placed.repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
 
     def read(batches):
         for batch in slices(batches, 4096):

@@ -80,3 +80,31 @@ def test_top_k_matches_all_scores(spark):
         want += [(q, r + 1, i, scores[i]) for r, i in enumerate(order)]
     assert [tuple(r) for r in got] == want
     assert top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
+
+
+ENGLISH = "It was the end of the day and all of them went to the house that is on the hill by the sea."
+RUSSIAN = "Вечером они вернулись домой и долго говорили о том, что случилось за день в городе у моря, где они жили."
+
+
+def test_no_article_text_is_lost():
+    article = f"{ENGLISH}\nSee the report of the whole year.\n{ENGLISH}"
+    body = f"<p>{ENGLISH}</p><p>See <a href=x>the report of the whole year</a>.</p><p>{ENGLISH}</p>"
+    for page in (f'<article class="post tag-search">{body}</article>', f'<main class="social-history" id=related>{body}</main>',
+                 f"<html><head><title>T</title><meta charset=utf-8><body><article>{body}", f"<article><button>{body}</article>",
+                 f'<div class="social-history"><article>{body}</article></div>'):
+        assert main_text(page) == article
+    assert main_text(f"<html><head><title>T</title><p>{ENGLISH}") == ENGLISH
+
+
+def test_pages_in_languages_without_known_stop_words():
+    menu = "<ul><li><a href=x>Дом</a></li><li><a href=y>Море</a></li></ul>"
+    assert main_text(f'<div>{menu}<h1>Вечер</h1><p>{RUSSIAN}</p><p>Да.</p><p>{RUSSIAN}</p><div class="site-footer">{RUSSIAN}</div></div>') == \
+        f"Вечер\n{RUSSIAN}\nДа.\n{RUSSIAN}"
+
+
+def test_long_and_repeated_pages(spark):
+    long = "<article>" + f"<p>{ENGLISH}</p><script>1</script><select>" * 20_000
+    pages = spark.createDataFrame([(1, long), (2, PAGE), (2, PAGE)], "page_id int, html string")
+    got = sorted((r["page_id"], len(r["text"])) for r in extract_text(pages).collect())
+    assert got == [(1, 20_000 * (len(ENGLISH) + 1) - 1), *[(2, len(main_text(PAGE)))] * 2]
+    assert extract_text(pages.limit(0)).count() == 0
