@@ -2,7 +2,9 @@
 
 1. Documents with equal shingle sets form a class; only its smallest id goes on.
 2. Similar classes are partitioned into clusters: those that share a band of MinHash values,
-   directly or through others.
+   directly or through others. Less similar documents share a band now and then, and in a large corpus
+   such chances can chain into one cluster; a large cluster is therefore split by longer bands, which
+   documents well below the threshold hardly ever share.
 3. Within a cluster, documents are put into small groups, and the token-group matrix stores the
    union of each group's shingles. A document can only be linked to a member of a group if it
    shares enough shingles with the union; groups where it does are opened and compared exactly.
@@ -31,14 +33,15 @@ from flagforge.session import stage_table
 
 MISSED_LINKS = 1e-6  # chance that two documents just at the threshold share no band
 BAND_CHANCE = 0.28  # chance that such documents share one given band
+LONG_BAND_CHANCE = 0.03  # the same for the longer bands that split large clusters
 GROUP_DOCS = 64
 PART_SHINGLES = 1_000_000
 
 
 @cache
-def band_shape(threshold: float) -> tuple[int, int]:
+def band_shape(threshold: float, chance: float = BAND_CHANCE) -> tuple[int, int]:
     """Number of bands and of MinHash values in each."""
-    rows = max(1, round(log(BAND_CHANCE) / log(threshold))) if threshold < 1 else 1
+    rows = max(1, round(log(chance) / log(threshold))) if threshold < 1 else 1
     return (ceil(log(MISSED_LINKS) / log(1 - threshold ** rows)) if threshold < 1 else 1), rows
 
 
@@ -58,10 +61,10 @@ def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def describe_sets(docs: DataFrame, words: int, threshold: float) -> DataFrame:
+def describe_sets(docs: DataFrame, words: int, threshold: float, chance: float = BAND_CHANCE) -> DataFrame:
     """``doc_id, n_shingles, set_a, set_b, bands``: size, 128-bit fingerprint and bands of each
     document's shingle set."""
-    bands, rows = band_shape(threshold)
+    bands, rows = band_shape(threshold, chance)
 
     def describe(batches):
         for batch in slices(batches, 128):
@@ -178,6 +181,27 @@ def _link_clusters(threshold: float, words: int):
     return run
 
 
+def candidate_clusters(bands: DataFrame) -> DataFrame:
+    """``node, cluster`` of the documents in ``head, bands`` that share a band with another one."""
+    banded = bands.select("head", F.explode("bands").alias("band"))
+    leaders = (banded.groupBy("band").agg(F.min("head").alias("leader"), F.max("head").alias("last"))
+               .filter(F.col("leader") < F.col("last")).select("band", "leader"))
+    alike = banded.join(leaders, "band").filter(F.col("head") != F.col("leader")).select("head", "leader").distinct()
+    return connected_components(alike, "head", "leader").withColumnRenamed("component", "cluster")
+
+
+def split_large_clusters(clusters: DataFrame, texts: DataFrame, threshold: float, words: int) -> DataFrame:
+    """``node, cluster, n_shingles`` with large clusters split by longer bands, which cost more to compute."""
+    large = stage_table(clusters.groupBy("cluster").agg(F.sum("n_shingles").alias("n")).filter(F.col("n") > PART_SHINGLES), "large-clusters")
+    if large.isEmpty():
+        return clusters
+    members = clusters.join(broadcast_if_small(large), "cluster", "left_semi").select(F.col("node").alias("doc_id"), "n_shingles")
+    bands = describe_sets(texts.join(members.select("doc_id"), "doc_id"), words, threshold, LONG_BAND_CHANCE)
+    bands = stage_table(bands.groupBy(F.col("doc_id").alias("head")).agg(F.first("bands").alias("bands")), "long-bands")
+    split = candidate_clusters(bands).join(members.withColumnRenamed("doc_id", "node"), "node")
+    return stage_table(clusters.join(broadcast_if_small(large), "cluster", "left_anti").unionByName(split), "split-clusters")
+
+
 def similar_documents(docs: DataFrame, threshold: float, words: int, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row.
@@ -194,12 +218,9 @@ def similar_documents(docs: DataFrame, threshold: float, words: int, id_col: str
     classes = stage_table(sets.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).groupBy(*same)
                           .agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands")), "shingle-classes")
 
-    banded = classes.select("head", F.explode("bands").alias("band"))
-    leaders = (banded.groupBy("band").agg(F.min("head").alias("leader"), F.max("head").alias("last"))
-               .filter(F.col("leader") < F.col("last")).select("band", "leader"))
-    alike = banded.join(leaders, "band").filter(F.col("head") != F.col("leader")).select("head", "leader").distinct()
-    clusters = (connected_components(alike, "head", "leader").withColumnRenamed("component", "cluster")
-                .join(classes.select(F.col("head").alias("node"), "n_shingles"), "node"))
+    clusters = stage_table(candidate_clusters(classes).join(classes.select(F.col("head").alias("node"), "n_shingles"), "node"),
+                           "candidate-clusters")
+    clusters = split_large_clusters(clusters, slim, threshold, words)
     parts = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"))
     clusters = stage_table(clusters.join(parts, "cluster").select(
         F.col("node").alias("doc_id"), "cluster", "parts",

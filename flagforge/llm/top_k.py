@@ -171,8 +171,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def with_floors(key, left, right):
         ids = np.frombuffer(left["q_ids"][0], "<i8")
-        floor = pd.Series(right["floor"].to_numpy("float64"), right["query_id"]).reindex(ids).fillna(-np.inf)
-        return left.assign(floors=[floor.to_numpy("<f8").tobytes()])
+        floor = pd.Series(right["floor"].to_numpy("float64"), right["query_id"]).reindex(ids).fillna(-np.inf).to_numpy("<f8")
+        lengths = np.linalg.norm(np.frombuffer(left["q_matrix"][0], "<f8").reshape(len(ids), -1), axis=1)
+        # By the Cauchy-Schwarz inequality, shorter vectors than this reach no floor of the block's queries.
+        least = np.where(floor > 0, floor / np.maximum(lengths, 1e-300), 0.0).min() * (1 - SLACK)
+        return left.assign(floors=[floor.tobytes()], least=least)
 
     query_rows = sides.mapInPandas(
         lambda fs: (pd.DataFrame({"query_id": np.frombuffer(i, "<i8"), "query_block": b})
@@ -180,12 +183,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         "query_id long, query_block long").distinct()
     kth = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("floor")).filter(F.col("n") >= k)
     floors = query_rows.join(kth, "query_id").select("query_block", "query_id", "floor")
-    ready = sides.groupBy("query_block").cogroup(floors.groupBy("query_block")).applyInPandas(
-        with_floors, "query_block long, q_ids binary, q_matrix binary, floors binary")
+    ready = stage_table(sides.groupBy("query_block").cogroup(floors.groupBy("query_block")).applyInPandas(
+        with_floors, "query_block long, q_ids binary, q_matrix binary, floors binary, least double"), "queries-with-floors")
     others = blocks.filter(F.col("block") != order[0])
-    numbers = others.agg(F.collect_list("block").alias("all_blocks"))
-    pairs = ready.join(F.broadcast(numbers)).select("*", F.explode("all_blocks").alias("block")).drop("all_blocks")
-    later = pairs.join(others, "block").mapInPandas(search, PAIRS)
+    # Pairs of blocks are chosen by their numbers and lengths; only those left are joined to their vectors.
+    lengths = others.agg(F.collect_list(F.struct("block", "longest")).alias("lengths"))
+    pairs = ready.select("query_block", "least").join(F.broadcast(lengths)).select(
+        "query_block", F.inline(F.filter("lengths", lambda b: b["longest"] >= F.col("least"))))
+    later = pairs.select("query_block", "block").join(ready, "query_block").join(others, "block").mapInPandas(search, PAIRS)
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (first.unionByName(later).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
