@@ -54,13 +54,17 @@ def streaming_contract_labels(spark: SparkSession, tables_dir: str, output_dir:
 
 def streaming_contract_scoring(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scores of current-layer contract rows as they arrive, from the plain logistic model
-    fitted once on the extract's training rows."""
+    fitted once on the extract's training rows and kept in the stream's folder."""
     from flagforge.operators import models as Mo
     from flagforge.plans.feature_jobs import TARGET
     from flagforge.plans.model_jobs import _fitted
-    _, train, prep = _fitted(spark, tables_dir)
-    model = Mo.fit_logistic(prep.transform(train), TARGET, False)
+
+    def fit():
+        _, train, prep = _fitted(spark, tables_dir)
+        return prep, Mo.fit_logistic(prep.transform(train), TARGET, False)
+
     out = _stream_folder(spark, "contract_scores_stream", output_dir)
+    prep, model = contract_scoring.stored_model(spark, os.path.join(out, "model"), fit)
     sink = os.path.join(out, "scores")
     q = contract_scoring.start(table_stream(spark, tables_dir, "contract_current"), prep, model, sink,
                                os.path.join(out, "checkpoint"))

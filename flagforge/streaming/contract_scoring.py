@@ -1,9 +1,19 @@
 """Score contract rows as they arrive in the current layer with a fixed, already fitted model,
-appending the scores to a Parquet sink (exactly once through the stream's checkpoint)."""
+appending the scores to a Parquet sink (exactly once through the stream's checkpoint).
+
+The model is stored with the stream's state, so that a resumed stream goes on with the same one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import os
+import uuid
+from collections.abc import Callable
+from dataclasses import asdict
+
+from pyspark.errors import AnalysisException
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagforge.operators.models import Preprocessor, score_rows
@@ -16,6 +26,24 @@ def contract_features(rows: DataFrame, layer_name: str = "Standard") -> DataFram
                        F.lit("XX00").alias("entity_name"), "ctt_financed_amount", "ctt_term_months")
 
 
+def stored_model(spark: SparkSession, folder: str,
+                 fit: Callable[[], tuple[Preprocessor, LogisticRegressionModel]]) -> tuple[Preprocessor, LogisticRegressionModel]:
+    """Preprocessing and model from a folder; the first call fits and stores them there."""
+    settings = os.path.join(folder, "settings")
+    try:
+        stored = json.loads(spark.read.text(settings, wholetext=True).first()[0])
+        return Preprocessor(**stored["preprocessor"]), LogisticRegressionModel.load(os.path.join(folder, stored["model"]))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    prep, model = fit()
+    name = f"model-{uuid.uuid4().hex}"
+    model.save(os.path.join(folder, name))  # the settings come last: without them the model doesn't count
+    text = json.dumps({"model": name, "preprocessor": asdict(prep)})
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(settings)
+    return prep, model
+
+
 def score_stream(rows: DataFrame, prep: Preprocessor, model) -> DataFrame:
     scored = score_rows(model, prep.transform(contract_features(rows)))
     return scored.select("ctt_cms_contract_number", "ctt_delivering_entity", "ctt_reporting_date", "score",

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from flagforge.operators import models
 from flagforge.plans import streaming_jobs as StJ
 from flagforge.sources import tables as T
 from flagforge.streaming import late_snapshots
@@ -67,3 +68,18 @@ def test_notices_are_raised_once_and_withdrawn(spark, tmp_path):
     assert got == [("14", 2, "raised", 1), ("14", 2, "withdrawn", 2), ("14", 3, "raised", 1), ("27", 2, "raised", 1), ("27", 3, "raised", 1)]
     late = {(r["delivering_entity"], r["month"].month): r["first_loaded"] for r in sink.table(spark).collect()}
     assert late == {("14", 3): datetime(2024, 4, 20), ("27", 2): datetime(2024, 5, 1), ("27", 3): None}
+
+
+def test_a_resumed_stream_keeps_its_model(spark, small_dir, tmp_path, monkeypatch):
+    tables, out = tmp_path / "tables", str(tmp_path / "out")
+    tables.mkdir()
+    os.symlink(os.path.join(small_dir, "extract_lines.parquet"), tables / "extract_lines.parquet")
+    rows = T.contract_current(spark, small_dir)
+    for part in (0, 1):
+        rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == part).write.mode("append").parquet(str(tables / "contract_current.parquet"))
+        scores = StJ.streaming_contract_scoring(spark, str(tables), out)
+        monkeypatch.setattr(models, "fit_logistic", lambda *a, **b: pytest.fail("fitted again"))
+    monkeypatch.undo()
+    at_once = StJ.streaming_contract_scoring(spark, small_dir, str(tmp_path / "other"))
+    key = lambda df: sorted(str((r["ctt_cms_contract_number"], r["ctt_reporting_date"], round(r["score"], 9))) for r in df.collect())
+    assert key(scores) == key(at_once)
