@@ -5,7 +5,8 @@ certain: each document is taken that often. The rest is a sample without replace
 inclusion probability is the share that is still to be taken of the documents that fit into it; one
 that is longer than the rest has none. Documents are ranked by their random odds divided by their
 inclusion odds, and the first ones are taken until the words are spent, so the size of the sample is
-fixed and not left to chance.
+fixed and not left to chance. Where a gap remains that no document fits into, the shortest one left is
+taken as well if that brings the source nearer to its target.
 
 Everything is a DataFrame plan. Running totals are taken within slices of a source's ranking, so a
 source that holds most of the corpus is spread over many tasks.
@@ -64,11 +65,22 @@ def source_targets(sizes: DataFrame, weights: DataFrame, max_repeats: int) -> Da
         "source", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"))
 
 
+def _close_gaps(rows: DataFrame) -> DataFrame:
+    """Take the shortest document left of each source that is short of words, if it exceeds the gap by less
+    than the gap itself."""
+    nearer = (F.col("extra") == 0) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("rest"))
+    nearer &= F.col("rest") > TOLERANCE * F.col("goal")
+    last = rows.filter(nearer).groupBy("source").agg(F.min(F.struct("size", "place", "row")).alias("last"))
+    last = stage_table(last.select("last.row", F.lit(1).alias("more")), "last-documents")
+    return rows.join(broadcast_if_small(last), "row", "left").withColumn("extra", F.coalesce("more", "extra")).drop("more")
+
+
 def sample_rest(rows: DataFrame, seed: int) -> DataFrame:
     """Add ``extra``, 1 for documents that the sample takes once more, to ``doc_id, source, size, rest``.
 
     ``rest`` is the number of words that the document's source still has to get. A document that would
-    exceed it is passed over, and the next ones in rank that fit are taken instead."""
+    exceed it is passed over, and the next ones in rank that fit are taken instead. At most the last one
+    taken exceeds it."""
     fitting = rows.filter(F.col("size") <= F.col("rest")).groupBy("source").agg(F.sum("size").alias("fitting"))
     rows = null_safe_join(rows, broadcast_if_small(stage_table(fitting, "fitting-sizes")), ["source"], "left")
     chance = F.least(F.lit(1.0), F.col("rest") / F.greatest("fitting", F.lit(1)))
@@ -77,12 +89,12 @@ def sample_rest(rows: DataFrame, seed: int) -> DataFrame:
     ranked_by = u * (1 - chance) / (u * (1 - chance) + (1 - u) * chance)
     place = F.floor(F.when(chance < 1, ranked_by).otherwise(u) * F.lit(2.0 ** HASH_BITS - 2.0 ** 8)).cast("long")
     rows = stage_table(rows.withColumn("place", place).drop("fitting").withColumn("extra", F.lit(0))
-                       .withColumn("goal", F.col("rest")), "ranked-documents")
+                       .withColumn("goal", F.col("rest")).withColumn("row", F.monotonically_increasing_id()), "ranked-documents")
     while True:
         open_ = (F.col("extra") == 0) & (F.col("size") > 0) & (F.col("size") <= F.col("rest"))
         open_ &= F.col("rest") > TOLERANCE * F.col("goal")
         if rows.filter(open_).isEmpty():
-            return rows.drop("place", "rest", "goal")
+            return _close_gaps(rows).drop("place", "rest", "goal", "row")
         ranked = running_totals(rows.filter(open_).withColumn("slice", hash_bucket(F.col("place"), SLICE_BITS)), ["source"],
                                 ["place", "doc_id", "size"], ["size"], bucket_col="slice")
         ranked = ranked.withColumn("extra", (F.col("cum_size") <= F.col("rest")).cast("int")).drop("slice", "cum_size")

@@ -72,6 +72,14 @@ def test_every_document_can_be_drawn(spark):
     assert 0.6 < sum(taken.values()) / 600 < 0.73
 
 
+def test_the_last_document_may_exceed_a_gap(spark):
+    rows = [(i, "a", "w " * 85) for i in range(10)] + [(10 + i, "b", "w " * 10) for i in range(35)]
+    taken = Counter()
+    for r in mix(make_documents(spark, rows)).collect():
+        taken[r["doc_id"] < 10] += r["taken"]
+    assert taken == {True: 425, False: 800}  # the target of the first is 400: 425 is nearer than 340
+
+
 def test_mix_of_few_documents(spark):
     one = make_documents(spark, [(1, None, "a b c")])
     assert [tuple(r) for r in mix(one).collect()] == [(1, 3, 3, 3.0, 1, 3)]
