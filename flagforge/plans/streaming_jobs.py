@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flagforge.plans.extract_file_jobs import output_folder
 from flagforge.plans.sql_snippets import PAYLOAD_KEY_SQL, VIN_WARNINGS_SQL
 from flagforge.sources import tables as T
-from flagforge.streaming import (contract_labels, contract_scoring, late_snapshots, warning_activity, warning_counts,
-                                 warning_tickets)
+from flagforge.streaming import (contract_labels, contract_scoring, late_snapshots, live_reruns, warning_activity,
+                                 warning_counts, warning_tickets)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -149,6 +149,27 @@ FROM t GROUP BY FwkEntityId, Description, Output, ticket
 """
 
 
+def streaming_warning_reruns(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Warnings that a rerun logged again within a week, matched to their first logging in the streamed log."""
+    out = _stream_folder(spark, "warning_reruns_stream", output_dir)
+    state = os.path.join(out, "state")
+    live_reruns.start(table_stream(spark, tables_dir, "dq_log"), T.entity_registry(spark, tables_dir), state,
+                      os.path.join(out, "checkpoint")).awaitTermination()
+    return live_reruns.reruns(spark, state)
+
+
+STREAMING_WARNING_RERUNS_SQL = """
+WITH r AS (SELECT k.table_key, l.* FROM dq_log l JOIN (SELECT DISTINCT table_key FROM entity_registry) k
+           ON ends_with(l.FwkEntityId, k.table_key || '_pd_contract'))
+SELECT r.log_id, r.table_key, r.run_id, r.logged_at, arg_min(o.log_id, (o.logged_at, o.log_id)) AS original_id,
+       epoch_us(r.logged_at - min(o.logged_at)) / 3600000000.0 AS delay_hours
+FROM r JOIN dq_log o ON r.run_id = o.run_id + 1 AND r.FwkEntityId = o.FwkEntityId
+     AND r.Description IS NOT DISTINCT FROM o.Description AND r.Output IS NOT DISTINCT FROM o.Output
+     AND r.logged_at BETWEEN o.logged_at - INTERVAL 7 DAY AND o.logged_at + INTERVAL 7 DAY
+GROUP BY 1, 2, 3, r.logged_at
+"""
+
+
 def late_snapshot_alerts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Months in which an entity's snapshot did not arrive on time, maintained from both streamed layers."""
     out = _stream_folder(spark, "late_snapshots_stream", output_dir)

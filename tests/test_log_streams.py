@@ -1,7 +1,7 @@
 """Streams whose rows arrive shuffled, in several files and with restarts in between."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +37,21 @@ def test_late_rows_and_restarts_change_nothing(spark, tmp_path, folder, job, sql
     assert_same(result, duck_connection(d), sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reruns_are_matched_across_restarts(spark, tmp_path, folder):
+    d, tables, out = os.path.join(data_root(), folder), tmp_path / "tables", str(tmp_path / "out")
+    tables.mkdir()
+    os.symlink(os.path.join(d, "entity_registry.parquet"), tables / "entity_registry.parquet")
+    log = T.dq_log(spark, d)
+    # Cut in the middle of a delay, so that an original and its rerun arrive on either side of a restart.
+    pair = duck_connection(d).execute(f"SELECT logged_at, delay_hours FROM ({StJ.STREAMING_WARNING_RERUNS_SQL}) ORDER BY log_id").fetchone()
+    cut = F.lit(str(pair[0] - timedelta(hours=pair[1] / 2))).cast("timestamp_ntz")
+    for part in (F.col("logged_at") < cut, F.col("logged_at") >= cut):
+        log.filter(part).coalesce(1).write.mode("append").parquet(str(tables / "dq_log.parquet"))
+        result = StJ.streaming_warning_reruns(spark, str(tables), out)
+    assert_same(result, duck_connection(d), StJ.STREAMING_WARNING_RERUNS_SQL)
+
+
 def test_readers_open_a_bounded_number_of_batches(spark, tmp_path):
     counts = BatchCounts(str(tmp_path / "counts"), "k string, n bigint", "n")
     counts.merge_every = 3
