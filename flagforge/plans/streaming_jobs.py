@@ -18,11 +18,16 @@ from flagforge.streaming import (contract_labels, contract_scoring, late_snapsho
                                  warning_counts, warning_tickets)
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files read as a stream source (a single-file table is one batch)."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table's Parquet files read as a stream source.
+
+    Each run takes all files that have arrived as one batch, unless ``files_per_batch`` cuts them up: every
+    batch has a fixed cost, however small its files, and its newest rows decide which later ones are too late."""
     static = T.load_table(spark, tables_dir, name)
     path = T.table_path(tables_dir, name)
-    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(static.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if os.path.isfile(path):
         # A single-file table is matched by a glob over its folder, since a file stream
         # source watches a folder or a pattern, not one file.

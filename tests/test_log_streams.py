@@ -98,3 +98,14 @@ def test_a_resumed_stream_keeps_its_model(spark, small_dir, tmp_path, monkeypatc
     at_once = StJ.streaming_contract_scoring(spark, small_dir, str(tmp_path / "other"))
     key = lambda df: sorted(str((r["ctt_cms_contract_number"], r["ctt_reporting_date"], round(r["score"], 9))) for r in df.collect())
     assert key(scores) == key(at_once)
+
+
+def test_reruns_are_found_whatever_file_holds_them(spark, small_dir, tmp_path):
+    key = T.entity_registry(spark, small_dir).first()["table_key"]
+    (tmp_path / "entity_registry.parquet").symlink_to(os.path.join(small_dir, "entity_registry.parquet"))
+    for n, year in enumerate((2024, 2020, 2022)):  # each file is years away from the one before it
+        rows = [(10 * n + run, run, f"dqf_std_{key}_pd_contract", "a warning", f'{{"ctt_cms_contract_number":"{n}"}}', datetime(year, 5, run))
+                for run in (1, 2)]
+        spark.createDataFrame(rows, T.dq_log(spark, small_dir).schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "dq_log.parquet"))
+    found = StJ.streaming_warning_reruns(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert {(r["log_id"], r["original_id"], r["delay_hours"]) for r in found} == {(2, 1, 24.0), (12, 11, 24.0), (22, 21, 24.0)}
