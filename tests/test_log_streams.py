@@ -109,3 +109,12 @@ def test_reruns_are_found_whatever_file_holds_them(spark, small_dir, tmp_path):
         spark.createDataFrame(rows, T.dq_log(spark, small_dir).schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "dq_log.parquet"))
     found = StJ.streaming_warning_reruns(spark, str(tmp_path), str(tmp_path / "out")).collect()
     assert {(r["log_id"], r["original_id"], r["delay_hours"]) for r in found} == {(2, 1, 24.0), (12, 11, 24.0), (22, 21, 24.0)}
+
+
+@pytest.mark.parametrize("job,names", [(StJ.streaming_warning_counts, ["dq_log"])], ids=["streaming_warning_counts"])
+def test_files_that_lie_ready_make_one_batch(spark, small_dir, tmp_path, job, names):
+    (tmp_path / "entity_registry.parquet").symlink_to(os.path.join(small_dir, "entity_registry.parquet"))
+    for name in names:
+        T.load_table(spark, small_dir, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {p.name for p in (tmp_path / "out").glob("*/state/*/batch_id=*")} == {"batch_id=0"}
