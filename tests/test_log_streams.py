@@ -111,7 +111,10 @@ def test_reruns_are_found_whatever_file_holds_them(spark, small_dir, tmp_path):
     assert {(r["log_id"], r["original_id"], r["delay_hours"]) for r in found} == {(2, 1, 24.0), (12, 11, 24.0), (22, 21, 24.0)}
 
 
-@pytest.mark.parametrize("job,names", [(StJ.streaming_warning_counts, ["dq_log"])], ids=["streaming_warning_counts"])
+@pytest.mark.parametrize("job,names", [
+    (StJ.streaming_warning_counts, ["dq_log"]),
+    (StJ.late_snapshot_alerts, ["contract_current", "contract_history"]),
+], ids=["streaming_warning_counts", "late_snapshot_alerts"])
 def test_files_that_lie_ready_make_one_batch(spark, small_dir, tmp_path, job, names):
     (tmp_path / "entity_registry.parquet").symlink_to(os.path.join(small_dir, "entity_registry.parquet"))
     for name in names:
