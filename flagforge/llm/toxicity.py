@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagforge.functions.joins import broadcast_if_small
+from flagforge.functions.ordered import running_totals
 from flagforge.session import stage_table
 
 CONTEXT = 4  # letters before the predicted one
 SHARED_CONTEXT = 2
 DISCOUNT = 0.75
 HELD_GRAMS = 500_000  # a larger table of ratios is joined instead of held in memory
-CALIBRATION_ROWS = 20_000  # labelled documents, at most about, that set the decision threshold
 LETTERS = re.compile(r"[^\W\d_]+")
 NEUTRAL = 0.25  # a word's log-likelihood ratio up to this size is no evidence
 ERRORS = 1.5  # standard errors by which a letter sequence's log-likelihood ratio is reduced
@@ -144,7 +144,7 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic") -> Model | None:
-    """Fit both models on every labelled document, and the decision threshold on a sample of them.
+    """Fit both models and the decision threshold on every labelled document.
 
     Labels that are neither 0 nor 1 are ignored; a document labelled more than once is toxic if
     one label says so. Returns None when either class has no document with words."""
@@ -163,22 +163,25 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         model = Model({}, table)
     else:
         model = Model({r["gram"]: r["ratio"] for r in table.collect()})
-    share = min(1.0, CALIBRATION_ROWS / sum(sizes.values()))
-    sample = labelled.filter(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rated = ratios(sample.select("_id", "text", "toxic"), model).select("ratio", "toxic").toPandas()
-    return calibrate(model, rated["ratio"].to_numpy(float), rated["toxic"].to_numpy() == 1)
-
-
-def calibrate(model: Model, ratio: np.ndarray, toxic: np.ndarray) -> Model:
-    """Put the threshold where fewest labelled documents are misjudged, half way between two ratios."""
-    order = np.argsort(ratio, kind="stable")
-    r, y = np.append(ratio[order], np.inf), toxic[order]
-    errors = np.concatenate([[0], np.cumsum(y)]) + np.concatenate([np.cumsum(~y[::-1])[::-1], [0]])
-    cuts = np.flatnonzero(np.concatenate([[True], r[1:] > r[:-1]]))
-    at = cuts[np.argmin(errors[cuts])] if len(y) else 0
-    if 0 < at < len(y):
-        model.threshold = max(1e-6, float((r[at - 1] + r[at]) / 2))  # a text without evidence is not toxic
-    model.slope = 4 / max(1e-6, float(np.median(ratio[toxic])) - model.threshold) if toxic.any() else 1.0
+    return calibrate(model, ratios(labelled.select("text", "toxic"), model))
+
+
+def calibrate(model: Model, rated: DataFrame) -> Model:
+    """Put the threshold where fewest of the documents in ``rated`` (``ratio, toxic``) are misjudged, half way
+    between two ratios. Documents are counted per ratio, so that only a few numbers reach the driver."""
+    counts = rated.groupBy("ratio").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary"))
+    counts = stage_table(running_totals(counts, [], ["ratio"], ["toxic", "ordinary"]), "rated-documents")
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.min("ratio").alias("least")).first()
+    if not total["toxic"]:
+        return model
+    # Misjudged if this ratio is the first to count as toxic; the cut above all ratios misjudges every toxic document.
+    errors = F.col("cum_toxic") - F.col("toxic") + total["ordinary"] - F.col("cum_ordinary") + F.col("ordinary")
+    best = counts.agg(F.min(F.struct(errors.alias("errors"), "ratio")).alias("best")).first()["best"]
+    if best["errors"] <= total["toxic"] and best["ratio"] > total["least"]:
+        below = counts.filter(F.col("ratio") < best["ratio"]).agg(F.max("ratio")).first()[0]
+        model.threshold = max(1e-6, (below + best["ratio"]) / 2)  # a text without evidence is not toxic
+    middle = [F.min(F.when(F.col("cum_toxic") >= k, F.col("ratio"))) for k in ((total["toxic"] + 1) // 2, total["toxic"] // 2 + 1)]
+    model.slope = 4 / max(1e-6, sum(counts.agg(*[m.alias(f"m{i}") for i, m in enumerate(middle)]).first()) / 2 - model.threshold)
     return model
 
 

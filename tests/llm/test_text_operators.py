@@ -256,3 +256,19 @@ def test_documents_half_alike_form_no_large_cluster(spark, monkeypatch):
     clusters = jaccard_groups.candidate_clusters(sets).join(sets.select(F.col("head").alias("node"), "n_shingles"), "node")
     largest = lambda c: max((r["count"] for r in c.groupBy("cluster").count().collect()), default=0)
     assert largest(clusters) > 100 > 3 * largest(jaccard_groups.split_large_clusters(clusters, docs, 0.8, 5))
+
+
+def test_every_labelled_document_sets_the_toxicity_threshold(spark, monkeypatch):
+    n, rated = 30_000, []
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "grobnik").otherwise("garden").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    calibrate = toxicity.calibrate
+    monkeypatch.setattr(toxicity, "calibrate", lambda model, rows, *rest: rated.append(rows) or calibrate(model, rows, *rest))
+    toxicity.train(docs, labels)
+    assert len(rated[0].toPandas()) == n
+
+
+def test_toxicity_threshold_misjudges_fewest_documents(spark):
+    rows = [(0.0, 0)] * 5 + [(0.1, 1), (0.2, 0), (0.4, 1), (0.6, 1), (0.9, 1)]
+    model = toxicity.calibrate(toxicity.Model({}), spark.createDataFrame(rows, "ratio double, toxic int"))
+    assert model.threshold == pytest.approx(0.05) and model.slope == pytest.approx(4 / (0.5 - 0.05))
