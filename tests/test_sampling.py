@@ -1,5 +1,6 @@
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,15 @@ def test_expand_copies_spreads_large_counts(spark):
     df = spark.createDataFrame([("a", 10), ("b", 2), ("c", 1)], "v string, n long")
     got = {r[0]: r[1] for r in expand_copies(df, "n", chunk=3).groupBy("v").count().collect()}
     assert got == {"a": 10, "b": 2, "c": 1}
+
+
+def assert_not_gathered(taken, group, n):
+    assert not re.search(rf"SortMergeJoin \[{group}#", taken._jdf.queryExecution().executedPlan().toString())
+    assert taken.count() == n
+
+
+def test_quotas_do_not_gather_an_entity_in_one_task(spark):
+    # Few rows are left, but the planner can't tell and takes both sides of the join for large.
+    rows = spark.range(10**7).filter("id < 30").selectExpr("id % 3 AS ctt_delivering_entity", "id")
+    limits = rows.groupBy(F.col("ctt_delivering_entity").alias("delivering_entity")).agg((F.count("id") - 6).alias("quota"))
+    assert_not_gathered(take_quota(rows, limits, "quota"), "ctt_delivering_entity", 12)
