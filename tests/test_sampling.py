@@ -122,3 +122,9 @@ def test_quotas_do_not_gather_an_entity_in_one_task(spark):
     rows = spark.range(10**7).filter("id < 30").selectExpr("id % 3 AS ctt_delivering_entity", "id")
     limits = rows.groupBy(F.col("ctt_delivering_entity").alias("delivering_entity")).agg((F.count("id") - 6).alias("quota"))
     assert_not_gathered(take_quota(rows, limits, "quota"), "ctt_delivering_entity", 12)
+
+
+def test_samples_do_not_gather_a_stratum_in_one_task(spark):
+    rows = spark.range(10**7).filter("id < 30").selectExpr("id % 3 AS label", "cast(id AS string) AS key")
+    assert_not_gathered(S.stratified_sample(rows, "label", "key", 0.5), "label", 15)
+    assert_not_gathered(S.stratified_split(rows, "label", "key"), "label", 30)
