@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ class WordEncoder:
 
     The vocabulary ignores case and white space and splits words before merging, so the ids of a
     text are the ids of its space-separated parts one after another. Each distinct part is encoded
-    once and kept as little-endian unsigned 32-bit ids; the cache starts anew when it is full.
+    once and kept as little-endian unsigned 32-bit ids; when the cache is full, only the parts that
+    came up again since it was last full stay.
     """
 
     def __init__(self, path: str):
@@ -39,6 +41,7 @@ class WordEncoder:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(WORD_END)]] = True
         self.parts: dict[bytes, bytes] = {b"": b""}
+        self.recurring: set[bytes] = set()
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -70,16 +73,24 @@ class WordEncoder:
         """Ids of each text as little-endian unsigned 32-bit numbers; a null text has none."""
         plain = [(t or "").encode() for t in texts]
         # Lower case now saves cache entries; names of special tokens are the one thing where case counts.
-        split = [(t if b"<|" in t else t.lower()).replace(b"\n", b" ").split(b" ") for t in plain]
+        plain = [(t if b"<|" in t else t.lower()).replace(b"\n", b" ") for t in plain]
+        split = pc.split_pattern(pa.array(plain, pa.large_binary()), " ")
+        coded = split.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.parts) > MAX_CACHED_PARTS:
-            self.parts = {b"": b""}
-        new = self._encode_parts(list(set().union(*split).difference(self.parts)))
-        long = {p for p in new if len(p) > MAX_CACHED_BYTES}
-        self.parts.update(new)
-        out = [b"".join(map(self.parts.__getitem__, parts)) for parts in split]
-        for p in long:
-            del self.parts[p]
-        return out
+            self.parts = {b"": b""} | {p: self.parts[p] for p in self.recurring}
+            self.recurring = set()
+        unknown = [p for p in distinct if p not in self.parts]
+        self.recurring.update(set(distinct).difference(unknown))
+        self.parts.update(self._encode_parts(unknown))
+        ids = pa.array([self.parts[p] for p in distinct], pa.large_binary()).take(coded.indices)
+        for p in unknown:
+            if len(p) > MAX_CACHED_BYTES:
+                del self.parts[p]
+        # The ids of neighbouring parts lie side by side, so each text's ids are one slice.
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
 
 def encoder(path: str) -> WordEncoder:

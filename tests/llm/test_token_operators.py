@@ -37,6 +37,14 @@ def test_word_cache_gives_the_ids_of_whole_texts():
             assert np.frombuffer(ids, "<u4").tolist() == plain_ids(text)
 
 
+def test_full_word_cache_keeps_recurring_words(monkeypatch):
+    monkeypatch.setattr("flagforge.llm.tokens.MAX_CACHED_PARTS", 4)
+    encoder = WordEncoder(vocabulary_path())
+    for text in ("salt tree", "salt over", "running salt", "hill"):
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain_ids(text)
+    assert set(encoder.parts) == {b"", b"salt", b"hill"}
+
+
 def test_packed_pieces_are_whole_and_gapless(docs):
     pieces = token_pieces(docs, vocabulary_path(), end_id=0, max_tokens=256)
     rows = pack(pieces, 256).toPandas()
