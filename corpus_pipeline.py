@@ -21,6 +21,7 @@ from flagforge.sources.tables import load_table
 
 NEAR_DUPLICATE_WORDS = 5
 NEAR_DUPLICATE_SIMILARITY = 0.8
+CACHED_WORDS = 100_000  # worker processes still hold memory of the stages before packing
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents, packed into sequences: one row per piece with its ids and place."""
-    return pack(token_pieces(docs, vocabulary_path(), end_id=0, max_tokens=SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    pieces = token_pieces(docs, vocabulary_path(), end_id=0, max_tokens=SEQUENCE_TOKENS, cached_parts=CACHED_WORDS)
+    return pack(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

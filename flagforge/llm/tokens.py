@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 WORDS_AT_ONCE = 1000
-MAX_CACHED_PARTS = 700_000
+MAX_CACHED_PARTS = 400_000
+RECURRING_SHARE = 0.6  # of a full cache; more recurring parts than that are noted anew
 MAX_CACHED_BYTES = 100
-_ENCODERS: dict[str, WordEncoder] = {}
+_ENCODERS: dict[tuple[str, int | None], WordEncoder] = {}
 
 
 def vocabulary_path(folder: str | None = None, name: str = VOCABULARY_FILE) -> str:
@@ -29,11 +30,11 @@ class WordEncoder:
 
     The vocabulary ignores case and white space and splits words before merging, so the ids of a
     text are the ids of its space-separated parts one after another. Each distinct part is encoded
-    once and kept as little-endian unsigned 32-bit ids; when the cache is full, only the parts that
-    came up again since it was last full stay.
+    once and kept as little-endian unsigned 32-bit ids; when the cache holds more than ``max_parts``,
+    only the parts that came up again stay.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_parts: int | None = None):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,6 +43,7 @@ class WordEncoder:
         self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(WORD_END)]] = True
         self.parts: dict[bytes, bytes] = {b"": b""}
         self.recurring: set[bytes] = set()
+        self.max_parts = max_parts or MAX_CACHED_PARTS
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -77,9 +79,10 @@ class WordEncoder:
         split = pc.split_pattern(pa.array(plain, pa.large_binary()), " ")
         coded = split.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.parts) > MAX_CACHED_PARTS:
+        if len(self.parts) > self.max_parts:
             self.parts = {b"": b""} | {p: self.parts[p] for p in self.recurring}
-            self.recurring = set()
+            if len(self.recurring) > RECURRING_SHARE * self.max_parts:
+                self.recurring = set()
         unknown = [p for p in distinct if p not in self.parts]
         self.recurring.update(set(distinct).difference(unknown))
         self.parts.update(self._encode_parts(unknown))
@@ -93,11 +96,11 @@ class WordEncoder:
         return [bytes(data[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
 
-def encoder(path: str) -> WordEncoder:
-    """The encoder of this worker process for a vocabulary file."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
+def encoder(path: str, max_parts: int | None = None) -> WordEncoder:
+    """The encoder of this worker process for a vocabulary file and a cache size."""
+    if (path, max_parts) not in _ENCODERS:
+        _ENCODERS[path, max_parts] = WordEncoder(path, max_parts)
+    return _ENCODERS[path, max_parts]
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -108,19 +111,20 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, max_tokens: int,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", cached_parts: int | None = None) -> DataFrame:
     """Encode documents and cut those above ``max_tokens`` ids into pieces of that length.
 
     Returns ``doc_id, piece, start, length, ids`` (ids as little-endian unsigned 32-bit numbers,
     the end id included). A null or empty text is one piece that holds the end id alone. Null and
-    repeated document ids are kept as they are; other columns are ignored.
+    repeated document ids are kept as they are; other columns are ignored. ``cached_parts`` limits the
+    encoded words that each worker process keeps: fewer take less memory and more time.
     """
     end = end_id.to_bytes(4, "little")
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                         ("length", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches):
-        enc = encoder(vocabulary)
+        enc = encoder(vocabulary, cached_parts)
         for batch in slices(batches):
             rows = [[], [], [], [], []]
             for doc, ids in zip(batch.column(0).to_pylist(), enc.encode(batch.column(1).to_pylist()), strict=True):

@@ -45,6 +45,14 @@ def test_full_word_cache_keeps_recurring_words(monkeypatch):
     assert set(encoder.parts) == {b"", b"salt", b"hill"}
 
 
+def test_recurring_words_stay_however_often_a_small_cache_fills():
+    encoder = WordEncoder(vocabulary_path(), max_parts=4)
+    encoder.encode(["salt"])
+    for text in ("salt", "tree over running", "hill stone river", "cloud", "wind grass snow", "rain"):
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain_ids(text)
+        assert b"salt" in encoder.parts and len(encoder.parts) <= 4 + 3
+
+
 def test_packed_pieces_are_whole_and_gapless(docs):
     pieces = token_pieces(docs, vocabulary_path(), end_id=0, max_tokens=256)
     rows = pack(pieces, 256).toPandas()
