build_labelled_extract: rank candidates only where a quota runs out

Symptom: The job wrote 589 MB of shuffle data for 0.07 GB of tables, most of it to choose the rows within each entity's quota.
Evidence: All 3.1 million history candidates were shuffled twice, to join them with bucket totals and to rank them in a window, though most are clearly within or beyond the quota.
Fix: Candidates are counted per entity in 1,024 slices of their hash. Whole slices are taken or left, and only the slice in which the quota runs out is ranked. The chosen rows of both layers are staged, so that the few current contracts are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 892 -> 536 s, shuffle 6.38 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.78 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 306 -> 302 MB; at 6 GB of input CPU 2965 -> 1889 s, shuffle 38.43 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 10.33 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 780 -> 538 s, shuffle 5.97 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.77 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 338 -> 304 MB.

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagforge.functions.joins import null_safe_join
+from flagforge.functions.joins import broadcast_if_small, null_safe_join
 from flagforge.session import stage_table
 
 HASH_BITS = 60
 HASH_BUCKET_BITS = 16
+QUOTA_SLICE_BITS = 10  # a group's rows are counted in 1,024 slices to find where its quota runs out
 
 
 def uniform_hash(seed: int, *cols: Column) -> Column:
@@ -108,6 +109,29 @@ def take_first_per_group(df: DataFrame, group_cols: list[str], hash_col: str, ti
     return out.drop("_w1") if not weight_col else out
 
 
+def split_at_quota(df: DataFrame, quotas: DataFrame, group_col: str, hash_col: str,
+                   quota_col: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be among the first ``quota_col`` of their group in hash order, in two parts.
+
+    Every row of the first part is taken. The quota runs out among the rows of the second part, and their
+    ``quota_col`` is what the first part leaves of it, so only they have to be ranked (``take_first_per_group``).
+    Slices of the hash are counted per group to tell the parts apart; the rows themselves are not shuffled.
+    ``quotas`` has one row per group; groups without one give no rows. ``df`` is read three times.
+    """
+    sliced = df.withColumn("_slice", hash_bucket(F.col(hash_col), QUOTA_SLICE_BITS))
+    sizes = sliced.groupBy(group_col, "_slice").agg(F.count(F.lit(1)).alias("_rows")).join(quotas, group_col)
+    earlier = Window.partitionBy(group_col).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.greatest(F.lit(0), F.col(quota_col)) - F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    runs_out = (F.col("_left") >= 0) & (F.col("_left") < F.col("_rows"))  # true of one slice at most
+    ends = sizes.withColumn("_left", left).groupBy(group_col).agg(
+        F.max(F.when(runs_out, F.col("_slice"))).alias("_end"), F.max(F.when(runs_out, F.col("_left"))).alias(quota_col))
+    # One row per group; staged, so that the join knows how few they are.
+    placed = sliced.join(broadcast_if_small(stage_table(ends, "quota-ends")), group_col)
+    whole = placed.filter(F.col("_end").isNull() | (F.col("_slice") < F.col("_end")))
+    last = placed.filter(F.col("_slice") == F.col("_end"))
+    return whole.select(*df.columns), last.select(*df.columns, quota_col)
+
+
 def expand_copies(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
     """Turn a row with ``count_col`` = k into k identical rows.
 

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from flagforge.functions.ordered import running_totals, take_first_per_group, uniform_hash
+from flagforge.functions.ordered import running_totals, split_at_quota, take_first_per_group, uniform_hash
 from pyspark.sql import functions as F
 
 
@@ -38,6 +38,21 @@ def test_first_k_per_group_is_exact_and_stable(spark):
     assert sorted(r[0] for r in a.select("id").collect()) == sorted(r[0] for r in b.select("id").collect())
 
 
+def test_ranking_only_where_a_quota_runs_out_takes_the_same_rows(spark):
+    sizes = {"hot": 1234, "all": 10**6, "exact": 3000, "none": 0, "unknown": None}
+    names = F.array(*[F.lit(g) for g in [*sizes, None]])
+    quotas = spark.createDataFrame([*sizes.items()], "g string, q long")
+    df = spark.range(0, 18000).select("id", F.get(names, (F.col("id") % 6).cast("int")).alias("g"))
+    df = df.withColumn("h", uniform_hash(7, F.floor(F.col("id") / 12)))  # each hash belongs to two rows of a group
+    want = take_first_per_group(df.join(quotas, "g"), ["g"], "h", ["id"], "q").filter("_take > 0")
+    whole, last = split_at_quota(df, quotas, "g", "h", "q")
+    got = whole.select("id").union(take_first_per_group(last, ["g"], "h", ["id"], "q").filter("_take > 0").select("id"))
+    assert want.count() == 1234 + 3000 + 3000
+    assert sorted(r[0] for r in got.collect()) == sorted(r[0] for r in want.select("id").collect())
+    assert 0 < last.count() < 100
+    assert [part.count() for part in split_at_quota(df.limit(0), quotas, "g", "h", "q")] == [0, 0]
+
+
 def test_running_totals_with_a_million_keys(spark):
     """More keys than Spark reads to choose range bounds, beside another column."""
     df = spark.range(0, 1_000_000, numPartitions=8).select(
