@@ -105,6 +105,17 @@ def test_take_quota_with_copies(spark):
     assert counts == {"1": 10, "2": 4}
 
 
+def test_rows_within_a_quota_are_not_ranked(spark):
+    rows = [(i % 80 if i % 7 else None, None if i % 5 else f"v{i}", "1" if i % 3 else "2") for i in range(300)]
+    df = spark.createDataFrame([*rows, (1, "no entity", None)], "k int, v string, ctt_delivering_entity string")
+    limits = spark.createDataFrame([("1", 150), ("2", 500), ("3", 9)], "delivering_entity string, lim long")
+    got = take_quota(df, limits, "lim")
+    assert {r[0]: r[1] for r in got.groupBy("ctt_delivering_entity").count().collect()} == {"1": 150, "2": 100}
+    assert got.exceptAll(df).isEmpty()
+    within = got._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "Window" not in within and "Aggregate" not in within
+
+
 def test_expand_copies_spreads_large_counts(spark):
     from flagforge.functions.ordered import expand_copies
     df = spark.createDataFrame([("a", 10), ("b", 2), ("c", 1)], "v string, n long")
